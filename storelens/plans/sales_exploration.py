@@ -348,3 +348,15 @@ SELECT row_id, order_id, {_DATE_SQL} AS order_date,
   ({_DATE_SQL}) IS NOT NULL AS date_ok
 FROM retail_orders
 """
+
+_SCHEMA = [("row_id", "bigint"), ("order_id", "string"), ("order_date", "string"), ("ship_date", "string"),
+           ("ship_mode", "string"), ("customer_id", "string"), ("customer_name", "string"), ("segment", "string"),
+           ("gender", "string"), ("age", "bigint"), ("country", "string"), ("city", "string"),
+           ("state", "string"), ("postal_code", "string"), ("region_name", "string"), ("product_id", "string"),
+           ("category", "string"), ("sub_category", "string"), ("product_name", "string"),
+           ("quantity", "bigint"), ("discount", "double"), ("sales", "double")]
+
+TABLE_OVERVIEW_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, '{t}' AS data_type, "
+    f"count(*) FILTER (WHERE {c} IS NULL{f' OR isnan({c})' if t == 'double' else ''}) AS null_count, "
+    f"count(*) AS row_count FROM retail_orders" for i, (c, t) in enumerate(_SCHEMA))
