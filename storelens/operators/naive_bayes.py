@@ -8,10 +8,13 @@ bounded by the vocabulary size, and is broadcast for scoring.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.text import bounded_values
+from storelens.sources.workspace import reliable_checkpoint
 
 MAX_CLASSES = 1000
 
@@ -39,23 +42,38 @@ def fit(weights: DataFrame, docs: DataFrame, vocabulary: DataFrame, label: str =
                         F.log(F.col("_docs") / n_docs).alias("log_prior"))
 
 
-def predict(weights: DataFrame, docs: DataFrame, model: DataFrame, doc: str, label: str = "label",
+@dataclass
+class CompiledModel:
+    """A fitted model ready for scoring: priors per class and log-probabilities by term."""
+    classes: list[str]
+    priors: dict[str, float]
+    by_term: DataFrame  # term, _lp0, _lp1, ... in class order
+
+
+def compile_model(model: DataFrame, label: str = "label") -> CompiledModel:
+    """Pivot the model to one row per term (at most the vocabulary size) and materialise it."""
+    priors = {r[0]: r[1] for r in bounded_values(model.select(label, "log_prior").distinct(),
+                                                  [label, "log_prior"], MAX_CLASSES)}
+    classes = sorted(priors)
+    wide = model.groupBy("term").pivot(label, classes).agg(F.first("log_prob"))
+    wide = wide.select("term", *[F.col(f"`{c}`").alias(f"_lp{i}") for i, c in enumerate(classes)])
+    return CompiledModel(classes, priors, reliable_checkpoint(wide))
+
+
+def predict(weights: DataFrame, docs: DataFrame, model, doc: str, label: str = "label",
             output: str = "predicted") -> DataFrame:
     """Highest-scoring class per document (alphabetically first on ties).
 
     score = log_prior + sum(weight x log_prob) over the document's terms; a
     document without vocabulary terms scores on its priors alone. ``docs`` lists
-    the documents to score with any columns to keep.
+    the documents to score with any columns to keep. ``model`` is a model table
+    or a ``CompiledModel``.
     """
-    priors = {r[0]: r[1] for r in bounded_values(model.select(label, "log_prior").distinct(),
-                                                  [label, "log_prior"], MAX_CLASSES)}
-    classes = sorted(priors)
-    wide = model.groupBy("term").pivot(label, classes).agg(F.first("log_prob"))
-    names = {c: f"_lp{i}" for i, c in enumerate(classes)}
-    wide = wide.select("term", *[F.col(f"`{c}`").alias(names[c]) for c in classes])
-    scored = (weights.join(F.broadcast(wide), "term")
-              .groupBy(doc).agg(*[F.sum(F.col("weight") * F.col(names[c])).alias(f"_s{i}")
-                                  for i, c in enumerate(classes)]))
+    compiled = model if isinstance(model, CompiledModel) else compile_model(model, label)
+    classes, priors = compiled.classes, compiled.priors
+    scored = (weights.join(F.broadcast(compiled.by_term), "term")
+              .groupBy(doc).agg(*[F.sum(F.col("weight") * F.col(f"_lp{i}")).alias(f"_s{i}")
+                                  for i in range(len(classes))]))
     joined = docs.join(scored, doc, "left")
     best = F.least(*[F.struct((-(F.lit(priors[c]) + F.coalesce(F.col(f"_s{i}"), F.lit(0.0)))).alias("neg"),
                               F.lit(c).alias("c")) for i, c in enumerate(classes)]) if len(classes) > 1 else \

@@ -145,7 +145,7 @@ def cleaning_summary_of(before: DataFrame, after: DataFrame) -> DataFrame:
             .orderBy("i").select("metric", "before", "after"))
 
 
-def _stages(spark: SparkSession, folder: str, checkpoint: bool = False) -> MemberCleaning:
+def _stages(spark: SparkSession, folder: str, checkpoint: bool = True) -> MemberCleaning:
     return MemberCleaning(read_table_in_order(spark, folder, TABLE), checkpoint=checkpoint)
 
 
@@ -153,22 +153,22 @@ def _stages(spark: SparkSession, folder: str, checkpoint: bool = False) -> Membe
 
 def missing_tokens_to_null(spark: SparkSession, folder: str) -> DataFrame:
     """The member export with the standard missing-value tokens turned into nulls."""
-    return _visible(_stages(spark, folder).raw)
+    return _visible(_stages(spark, folder, checkpoint=False).raw)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Type, nulls, null percentage and exact distinct values per column."""
-    return profiling.quality_report(_stages(spark, folder).raw)
+    return profiling.quality_report(_stages(spark, folder, checkpoint=False).raw)
 
 
 def approx_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The quality report with HyperLogLog distinct counts, for very large tables."""
-    return profiling.quality_report(_stages(spark, folder).raw, approximate=True)
+    return profiling.quality_report(_stages(spark, folder, checkpoint=False).raw, approximate=True)
 
 
 def duplicate_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, distinct rows and fully repeated rows of the export."""
-    return profiling.duplicate_rows(_stages(spark, folder).raw)
+    return profiling.duplicate_rows(_stages(spark, folder, checkpoint=False).raw)
 
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,12 +180,12 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated rows removed, first occurrences kept in stored order."""
-    return _in_order(_stages(spark, folder).deduplicated)
+    return _in_order(_stages(spark, folder, checkpoint=False).deduplicated)
 
 
 def blank_strings_to_null(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated table with blank strings as null, in stored order."""
-    return _in_order(_stages(spark, folder).blanked)
+    return _in_order(_stages(spark, folder, checkpoint=False).blanked)
 
 
 def promote_date_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,14 +202,14 @@ def promote_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_currency_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Salary text and the amount it denotes (null when not a number)."""
-    raw = _stages(spark, folder).raw
+    raw = _stages(spark, folder, checkpoint=False).raw
     return raw.select("member_id", F.col("salary").alias("salary_text"),
                       parse_decimal_text(F.col("salary")).alias("salary"))
 
 
 def standardize_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw gender code, its standard label and how many rows carry it."""
-    raw = _stages(spark, folder).raw
+    raw = _stages(spark, folder, checkpoint=False).raw
     return (raw.groupBy(F.col("gender").alias("gender_raw")).agg(F.count(F.lit(1)).alias("n"))
             .select("gender_raw", normalize_gender(F.col("gender_raw")).alias("gender"), "n"))
 
@@ -258,7 +258,7 @@ def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_member_records(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned member table, in stored order."""
-    return _stages(spark, folder, checkpoint=True).cleaned
+    return _stages(spark, folder).cleaned
 
 
 def clean_member_records_job(spark: SparkSession, folder: str, output_dir: str) -> dict[str, DataFrame]:
@@ -266,7 +266,7 @@ def clean_member_records_job(spark: SparkSession, folder: str, output_dir: str)
 
     Each output folder is replaced, so a rerun never leaves stale or doubled rows.
     """
-    s = _stages(spark, folder, checkpoint=True)
+    s = _stages(spark, folder)
     tables = {
         "quality_before": s.quality_before(),
         "imputation_notes": s.notes_imputation(),

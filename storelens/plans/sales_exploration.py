@@ -360,3 +360,16 @@ TABLE_OVERVIEW_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, '{t}' AS data_type, "
     f"count(*) FILTER (WHERE {c} IS NULL{f' OR isnan({c})' if t == 'double' else ''}) AS null_count, "
     f"count(*) AS row_count FROM retail_orders" for i, (c, t) in enumerate(_SCHEMA))
+
+
+def monthly_category_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Month x category revenue in wide form: one column per category, null where absent.
+
+    Rows without a parseable date form the null month; months without rows are
+    not filled. Categories become columns, so they are collected first (there
+    are few); the pivot itself is one grouped aggregation.
+    """
+    df = load(spark, folder)
+    roles = roles_of(df)
+    month = F.date_format(_order_date(roles), "yyyy-MM")
+    return sales.month_by_key_wide(df, month, roles["category"], _sales_value(df, roles))

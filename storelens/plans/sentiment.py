@@ -102,8 +102,9 @@ class Corpus:
 
     @cached_property
     def nb_model(self) -> DataFrame:
-        return naive_bayes.fit(self.weights, self.prepared.select("line_no", "sentiment"), self.vocabulary,
-                               label="sentiment")
+        model = naive_bayes.fit(self.weights, self.prepared.select("line_no", "sentiment"), self.vocabulary,
+                                label="sentiment")
+        return reliable_checkpoint(model) if self.checkpoint else model
 
     def nb_predictions(self) -> DataFrame:
         docs = self.prepared.select("line_no", F.col("sentiment").alias("actual"))
@@ -260,8 +261,9 @@ class Classification:
 
     @cached_property
     def predictions(self) -> dict[str, DataFrame]:
-        nb = naive_bayes.fit(self._weights(self.train, ["sentiment"]), self.train.select("line_no", "sentiment"),
-                             self.vocabulary, label="sentiment")
+        nb = reliable_checkpoint(naive_bayes.fit(
+            self._weights(self.train, ["sentiment"]), self.train.select("line_no", "sentiment"),
+            self.vocabulary, label="sentiment"))
         test_docs = self.test.select("line_no", F.col("sentiment").alias("actual"))
         nb_pred = naive_bayes.predict(self._weights(self.test), test_docs, nb, "line_no", "sentiment")
         _, lr = logistic_fit(self.corpus, self.train, self.vocabulary)

@@ -24,12 +24,13 @@ from storelens.sources.workspace import reliable_checkpoint
 class SentimentScorer:
     words: WordLists
     vocabulary: DataFrame
-    model: DataFrame
+    model: naive_bayes.CompiledModel
 
     @classmethod
     def fit(cls, spark: SparkSession, folder: str) -> "SentimentScorer":
         corpus = Corpus(spark, folder)
-        return cls(corpus.words, corpus.vocabulary, reliable_checkpoint(corpus.nb_model))
+        vocabulary = reliable_checkpoint(corpus.vocabulary.select("term", "idf"))
+        return cls(corpus.words, vocabulary, naive_bayes.compile_model(corpus.nb_model, "sentiment"))
 
     def score(self, posts: DataFrame, doc: str, text_col: str = "review_text") -> DataFrame:
         """``doc, predicted`` for every post with text; ``doc`` must identify a row."""
