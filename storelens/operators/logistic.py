@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fit(features: DataFrame, label: str, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-12,
+def fit(features: DataFrame, label: str, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-8,
         features_col: str = "features"):
     """Fit a binary model; ``label`` holds 0.0 / 1.0."""
     n = features.count()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from storelens.functions.numbers import round_half_even
-from storelens.operators.statistics import as_double, most_frequent, numeric_columns
+from storelens.operators.statistics import as_double, exact_quantiles, most_frequent, numeric_columns
 from storelens.sources.tables import data_columns
 
 
@@ -47,14 +47,14 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     for i, c in enumerate(cols):
         v = as_double(df, c)
         aggs += [F.count(v).alias(f"c{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
-    agg = df.agg(*aggs)
-    return _rows_of(agg, [F.struct(
-        F.lit(c).alias("column_name"), F.col(f"c{i}").alias("count"), F.col(f"m{i}").alias("mean"),
-        F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"),
-        F.col(f"q{i}")[0].alias("p25"), F.col(f"q{i}")[1].alias("p50"), F.col(f"q{i}")[2].alias("p75"),
-        F.col(f"hi{i}").alias("max")) for i, c in enumerate(cols)])
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    row = df.agg(*aggs).first()
+    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    rows = [(c, row[f"c{i}"], row[f"m{i}"], row[f"s{i}"], row[f"lo{i}"], *q[c], row[f"hi{i}"])
+            for i, c in enumerate(cols)]
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, count bigint, mean double, std double, min double, p25 double, p50 double, "
+              "p75 double, max double")
 
 
 def mean_std(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -69,9 +69,8 @@ def mean_std(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def medians(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Exact median per numeric column (mean of the two middle values if even)."""
     cols = cols if cols is not None else numeric_columns(df)
-    agg = df.agg(*[F.percentile(as_double(df, c), F.lit(0.5)).alias(f"p{i}") for i, c in enumerate(cols)])
-    return _rows_of(agg, [F.struct(F.lit(c).alias("column_name"), F.col(f"p{i}").alias("median"))
-                          for i, c in enumerate(cols)])
+    q = exact_quantiles(df, cols, [0.5])
+    return df.sparkSession.createDataFrame([(c, q[c][0]) for c in cols], "column_name string, median double")
 
 
 def modes(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

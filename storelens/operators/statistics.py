@@ -29,17 +29,120 @@ def as_double(df: DataFrame, name: str):
     return c.cast("double")
 
 
+# Quantile selection: histogram bins per pass, and the largest number of values
+# in a target's range that is resolved by collecting the range's value counts.
+QUANTILE_BINS = 1024
+CANDIDATE_LIMIT = 100_000
+
+
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list]:
     """Exact quantiles with linear interpolation between neighbours, nulls skipped.
 
     Returns ``{column: [value per prob]}``; values are None for an empty column.
+    A quantile needs the values at two ranks. Each rank is found by distributed
+    selection: while more than ``CANDIDATE_LIMIT`` values lie in its range, one
+    aggregate counts the values per histogram bin (with each bin's actual min and
+    max) and the range narrows to the bin holding the rank; then the value counts
+    in the range are collected and the rank is read off. No task ever holds more
+    than one bin count per target, unlike a single percentile buffer.
     """
     if not cols:
         return {}
-    row = df.agg(*[F.percentile(as_double(df, c), F.array(*[F.lit(p) for p in probs]))
-                   .alias(f"q{i}") for i, c in enumerate(cols)]).first()
-    return {c: (list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * len(probs))
-            for i, c in enumerate(cols)}
+    values = df.select(*[as_double(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
+    stats = values.agg(*[e for i in range(len(cols)) for e in (
+        F.count(f"v{i}").alias(f"n{i}"), F.min(f"v{i}").alias(f"lo{i}"), F.max(f"v{i}").alias(f"hi{i}"))]).first()
+    targets = {}  # (column index, rank) -> [lo, hi, values below lo, values in range]
+    for i in range(len(cols)):
+        n = stats[f"n{i}"]
+        if not n:
+            continue
+        for p in probs:
+            pos = (n - 1) * p
+            for k in {int(pos), min(int(pos) + 1, n - 1)}:
+                targets[(i, k)] = [stats[f"lo{i}"], stats[f"hi{i}"], 0, n]
+    found: dict[tuple, float] = {}
+    while targets:
+        narrow = {t: r for t, r in targets.items() if r[3] > CANDIDATE_LIMIT and r[0] < r[1]}
+        for t, r in targets.items():
+            if r[0] == r[1]:
+                found[t] = r[0]
+        settle = {t: r for t, r in targets.items() if t not in narrow and t not in found}
+        if settle:
+            found.update(_settle(values, settle))
+        targets = {t: r for t, r in narrow.items()}
+        if targets:
+            targets = _narrow(values, targets)
+    out = {}
+    for i, c in enumerate(cols):
+        n = stats[f"n{i}"]
+        if not n:
+            out[c] = [None] * len(probs)
+            continue
+        res = []
+        for p in probs:
+            pos = (n - 1) * p
+            k0 = int(pos)
+            k1 = min(k0 + 1, n - 1)
+            frac = pos - k0
+            a, b = found[(i, k0)], found[(i, k1)]
+            res.append(a + frac * (b - a) if frac else a)
+        out[c] = res
+    return out
+
+
+def _in_range(col: str, lo: float, hi: float):
+    return (F.col(col) >= F.lit(lo)) & (F.col(col) <= F.lit(hi))
+
+
+def _settle(values: DataFrame, targets: dict) -> dict:
+    """Collect the value counts inside each target's range and pick the rank."""
+    ids = list(targets)
+    stacked = values.select(F.explode(F.array(*[
+        F.when(_in_range(f"v{i}", r[0], r[1]), F.struct(F.lit(j).alias("t"), F.col(f"v{i}").alias("v")))
+        for j, ((i, _), r) in enumerate(targets.items())])).alias("s")).filter(F.col("s").isNotNull())
+    rows = stacked.groupBy("s.t", "s.v").count().collect()
+    by_target: dict[int, list] = {}
+    for r in rows:
+        by_target.setdefault(r["t"], []).append((r["v"], r["count"]))
+    found = {}
+    for j, t in enumerate(ids):
+        want = t[1] - targets[t][2]
+        seen = 0
+        for v, cnt in sorted(by_target.get(j, [])):
+            seen += cnt
+            if seen > want:
+                found[t] = v
+                break
+    return found
+
+
+def _narrow(values: DataFrame, targets: dict) -> dict:
+    """One histogram pass: shrink every target's range to the bin holding its rank."""
+    ids = list(targets)
+    parts = []
+    for j, ((i, _), r) in enumerate(targets.items()):
+        lo, hi = r[0], r[1]
+        v = F.col(f"v{i}")
+        b = F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * QUANTILE_BINS), F.lit(QUANTILE_BINS - 1))
+        parts.append(F.when(_in_range(f"v{i}", lo, hi),
+                            F.struct(F.lit(j).alias("t"), b.cast("int").alias("b"), v.alias("v"))))
+    stacked = values.select(F.explode(F.array(*parts)).alias("s")).filter(F.col("s").isNotNull())
+    bins = (stacked.groupBy("s.t", "s.b")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("s.v").alias("lo"), F.max("s.v").alias("hi")).collect())
+    per: dict[int, list] = {}
+    for r in bins:
+        per.setdefault(r["t"], []).append((r["b"], r["n"], r["lo"], r["hi"]))
+    out = {}
+    for j, t in enumerate(ids):
+        lo, hi, below, _ = targets[t]
+        want = t[1] - below
+        for _, n, blo, bhi in sorted(per[j]):
+            if want < n:
+                out[t] = [blo, bhi, below, n]
+                break
+            want -= n
+            below += n
+    return out
 
 
 def most_frequent(df: DataFrame, cols: list[str], value_type: str = "string") -> DataFrame:

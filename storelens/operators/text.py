@@ -64,9 +64,40 @@ def remove_stop_words(tokens, stop_words: list[str]) -> Column:
     return F.filter(_col(tokens), keep)
 
 
-def _cut_suffix(t: Column, suffix: str, replacement: str) -> Column:
-    return F.when(t.endswith(F.lit(suffix)),
-                  F.concat(F.left(t, F.length(t) - F.lit(len(suffix))), F.lit(replacement)))
+def _candidates(token: str, lexicon: set[str], exceptions: dict[str, list[str]]) -> list[str]:
+    if token in exceptions:
+        return [token, *exceptions[token]]
+    return [token] + [token[: len(token) - len(s)] + r for s, r in SUFFIX_RULES if token.endswith(s)]
+
+
+def lemma_of(token: str, lexicon: set[str], exceptions: dict[str, list[str]]) -> str:
+    """The noun lemma of one token (see ``lemmatize``)."""
+    known = [c for c in _candidates(token, lexicon, exceptions) if c in lexicon]
+    return min(known, key=lambda c: (len(c), c)) if known else token
+
+
+def lemma_table(lexicon: list[str], exceptions: dict[str, list[str]]) -> dict[str, str]:
+    """Every form whose lemma differs from itself, with that lemma.
+
+    A token can only change if one of its candidates is in the lexicon, so the
+    forms are found by running each rewrite backwards from every lexicon entry,
+    plus the irregular forms; each is then resolved with the same candidate
+    rule. The table is bounded by the lexicon size times the number of rules.
+    """
+    lex = set(lexicon)
+    forms = set(exceptions)
+    for lemma in lex:
+        for suffix, replacement in SUFFIX_RULES:
+            if lemma.endswith(replacement):
+                form = lemma[: len(lemma) - len(replacement)] + suffix
+                if form not in exceptions:
+                    forms.add(form)
+    table = {}
+    for form in forms:
+        lemma = lemma_of(form, lex, exceptions)
+        if lemma != form:
+            table[form] = lemma
+    return table
 
 
 def lemmatize(tokens, lexicon: list[str], exceptions: dict[str, list[str]]) -> Column:
@@ -75,26 +106,15 @@ def lemmatize(tokens, lexicon: list[str], exceptions: dict[str, list[str]]) -> C
     Candidates are the token plus its listed lemmas if it is an irregular form,
     otherwise plus every applicable suffix rewrite. Among candidates in the
     lexicon the shortest wins, alphabetically first on ties; with none the
-    token stays.
+    token stays. Tokens are tested against the set of changing forms (a hash
+    lookup); only those look up their lemma.
     """
-    lex = sorted(set(lexicon))
-    forms = sorted(exceptions)
-    if not lex:
+    table = lemma_table(lexicon, exceptions)
+    if not table:
         return _col(tokens)
-    irregular = F.create_map(*[x for f in forms for x in (F.lit(f), F.array(*[F.lit(v) for v in exceptions[f]]))]) \
-        if forms else None
-
-    def lemma_of(t: Column) -> Column:
-        rules = F.filter(F.array(t, *[_cut_suffix(t, s, r) for s, r in SUFFIX_RULES]), lambda c: c.isNotNull())
-        if irregular is not None:
-            cands = F.when(t.isin(forms), F.concat(F.array(t), F.element_at(irregular, t))).otherwise(rules)
-        else:
-            cands = rules
-        known = F.filter(cands, lambda c: c.isin(lex))
-        best = F.array_min(F.transform(known, lambda c: F.struct(F.length(c).alias("n"), c.alias("w"))))
-        return F.coalesce(best["w"], t)
-
-    return F.transform(_col(tokens), lemma_of)
+    forms = sorted(table)
+    mapping = F.create_map(*[x for f in forms for x in (F.lit(f), F.lit(table[f]))])
+    return F.transform(_col(tokens), lambda t: F.when(t.isin(forms), F.element_at(mapping, t)).otherwise(t))
 
 
 def clean_tokens(text, stop_words: list[str], lexicon: list[str], exceptions: dict[str, list[str]]) -> Column:

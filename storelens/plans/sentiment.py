@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from storelens.operators import evaluation, features, logistic, naive_bayes, text
 from storelens.operators.profiling import value_counts
 from storelens.operators.split import split_hash, stratified_split
-from storelens.sources.tables import read_table
+from storelens.sources.tables import read_table, spread
 from storelens.sources.text_files import parse_review_lines, select_labeled
 from storelens.sources.workspace import reliable_checkpoint
 
@@ -55,7 +55,7 @@ class WordLists:
 
 def parsed_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """``line_no, text, sentiment`` for every labelled line."""
-    return parse_review_lines(read_table(spark, folder, LINES))
+    return parse_review_lines(spread(read_table(spark, folder, LINES), "line_no"))
 
 
 def prepare(reviews: DataFrame, words: WordLists, doc: str = "line_no", keep=("sentiment",)) -> DataFrame:

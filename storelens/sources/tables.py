@@ -38,3 +38,17 @@ def with_stored_order(df: DataFrame) -> DataFrame:
 def data_columns(df: DataFrame) -> list[str]:
     """Columns of ``df`` without the hidden order columns."""
     return [c for c in df.columns if c not in ORDER_COLS]
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all task slots before CPU-heavy row-wise work.
+
+    A small table stored as one file scans as one partition, which would run
+    row-wise work on a single core. When the scan has fewer partitions than the
+    cluster has slots, rows are hash-partitioned by ``keys`` (or round-robin);
+    large inputs keep the scan's own partitioning.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from storelens.operators import features, naive_bayes
 from storelens.plans.sentiment import Corpus, WordLists, prepare
+from storelens.sources.tables import spread
 from storelens.sources.workspace import reliable_checkpoint
 
 
@@ -42,7 +43,7 @@ class SentimentScorer:
 
 
 def score_batch(scorer: SentimentScorer, batch: DataFrame, batch_id: int, output_dir: str) -> None:
-    rows = batch.select("*", F.monotonically_increasing_id().alias("_row"))
+    rows = spread(batch.select("*", F.monotonically_increasing_id().alias("_row")), "_row")
     scored = scorer.score(rows, "_row").join(rows.select("_row", "post_id"), "_row")
     scored.select("post_id", "predicted").write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
 

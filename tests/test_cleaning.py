@@ -124,3 +124,26 @@ def test_fill_across_buckets(spark, tmp_out):
         out = ordered_fill(df, ["x"], position_col="pos", bucket_rows=bucket_rows).orderBy("pos").collect()
         assert [r["pos"] for r in out] == list(range(11))
         assert [r["x"] for r in out] == [1, 1, 1, 1, 1, 2, 2, 2, 2, 3, 3]
+
+
+def test_exact_quantiles_against_numpy(spark):
+    import random
+
+    import numpy as np
+
+    from storelens.operators import statistics
+    random.seed(7)
+    rows = [(random.gauss(0, 1) if i % 7 else None, float(random.randint(0, 5)), float(i)) for i in range(2000)]
+    rows += [(5.0, 5.0, None)] * 300
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    probs = [0.25, 0.5, 0.75, 0.1, 0.999]
+    saved = statistics.CANDIDATE_LIMIT
+    try:
+        for limit in (100_000, 40, 1):
+            statistics.CANDIDATE_LIMIT = limit
+            got = statistics.exact_quantiles(df, ["a", "b", "c"], probs)
+            for idx, col in enumerate(["a", "b", "c"]):
+                vals = np.array([r[idx] for r in rows if r[idx] is not None])
+                assert np.allclose(got[col], np.quantile(vals, probs), rtol=0, atol=1e-12)
+    finally:
+        statistics.CANDIDATE_LIMIT = saved
