@@ -20,6 +20,14 @@ def numeric_columns(df: DataFrame) -> list[str]:
             if isinstance(f.dataType, NumericType) and f.name not in ORDER_COLS]
 
 
+def select_by_type(df: DataFrame, kind: str) -> DataFrame:
+    """Keep the numeric (``kind='number'``) or text (``kind='string'``) columns."""
+    from pyspark.sql.types import StringType
+    wanted = NumericType if kind == "number" else StringType
+    return df.select(*[F.col(f"`{f.name}`") for f in df.schema.fields
+                       if isinstance(f.dataType, wanted) and f.name not in ORDER_COLS])
+
+
 def as_double(df: DataFrame, name: str):
     """A numeric column as double with NaN turned into null."""
     dtype = df.schema[name].dataType

@@ -96,3 +96,32 @@ def select_labeled(df: DataFrame, text_col: str, label_col: str, keep=()) -> Dat
     return (df.select(*keep, F.col(text_col), F.col(label_col))
             .dropna(subset=[text_col, label_col])
             .withColumn(label_col, normalize_label(F.col(label_col))))
+
+
+def read_labeled(spark: SparkSession, path: str, text_col: str | None = None, label_col: str | None = None,
+                 limit: int | None = None) -> tuple[DataFrame, str, str]:
+    """Load labelled texts from a labelled-lines ``.txt`` file or a CSV file.
+
+    A ``.txt`` suffix (any case) selects the labelled-lines reader and the columns
+    ``text`` and ``sentiment``; otherwise the CSV must hold ``text_col`` and
+    ``label_col``. Rows missing either are dropped and labels normalised. ``limit``
+    keeps only the first accepted lines in file order (``None`` keeps all).
+    Returns the table and the names of its text and label columns.
+    """
+    if path.lower().endswith(".txt"):
+        df = read_review_lines(spark, path)
+        if limit:
+            df = df.orderBy("line_no").limit(limit)
+        return select_labeled(df, "text", "sentiment", keep=["line_no"]), "text", "sentiment"
+    df = read_csv(spark, path, encoding_errors="ignore")
+    return select_labeled(df, text_col, label_col), text_col, label_col
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write with a header row, replacing ``path``; values are written untrimmed.
+
+    ``single_file`` collapses the output to one file, meant for small reports.
+    """
+    out = df.coalesce(1) if single_file else df
+    (out.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
