@@ -37,10 +37,18 @@ def _fit(features: DataFrame, k: int, seed: int, max_iter: int):
     return model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]
 
 
+def complete(points: DataFrame, cols: list[str]) -> DataFrame:
+    """Points with every coordinate present; others take no part in fitting."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return points.filter(cond)
+
+
 def best_of_restarts(points: DataFrame, cols: list[str], ks: list[int], restarts: int = DEFAULT_RESTARTS,
                      seed: int = DEFAULT_SEED, max_iter: int = 300, parallelism: int = 8) -> dict[int, list]:
     """Centres of the best of ``restarts`` MLlib fits for each k (k >= 2)."""
-    features = VectorAssembler(inputCols=cols, outputCol="_features").transform(points.select(*cols))
+    features = VectorAssembler(inputCols=cols, outputCol="_features").transform(complete(points, cols).select(*cols))
     features = features.select("_features").persist()
     try:
         jobs = [(k, r) for k in ks for r in range(restarts)]
@@ -64,6 +72,7 @@ def polish(points: DataFrame, cols: list[str], centers: list[list[float]],
     At the fixed point the centres are the cluster means and every point is
     nearest to its own cluster's mean.
     """
+    points = complete(points, cols)
     previous = None
     for _ in range(max_steps):
         assigned = points.select(*cols, nearest(cols, centers).alias("_c"),
@@ -86,13 +95,13 @@ def polish(points: DataFrame, cols: list[str], centers: list[list[float]],
 
 def total_sum_of_squares(points: DataFrame, cols: list[str]) -> float:
     """Inertia of a single cluster: squared distances to the overall mean."""
-    stats = points.agg(*[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(cols)],
+    stats = complete(points, cols).agg(*[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(cols)],
                        F.count(F.lit(1)).alias("n")).first()
     return float(sum((stats[f"v{i}"] or 0.0) for i in range(len(cols))) * stats["n"])
 
 
 def distinct_points(points: DataFrame, cols: list[str]) -> int:
-    return points.select(*cols).distinct().count()
+    return complete(points, cols).select(*cols).distinct().count()
 
 
 def elbow_curve(points: DataFrame, cols: list[str], ks=range(1, 11), restarts: int = DEFAULT_RESTARTS,
@@ -115,8 +124,11 @@ def elbow_curve(points: DataFrame, cols: list[str], ks=range(1, 11), restarts: i
 
 
 def assign(points: DataFrame, cols: list[str], centers: list[list[float]], name: str = "cluster") -> DataFrame:
-    """Label every point with its nearest centre."""
-    return points.withColumn(name, nearest(cols, centers))
+    """Label every point with its nearest centre; a point with a missing coordinate gets null."""
+    present = F.lit(True)
+    for c in cols:
+        present = present & F.col(c).isNotNull()
+    return points.withColumn(name, F.when(present, nearest(cols, centers)))
 
 
 def fit_clusters(points: DataFrame, cols: list[str], k: int, restarts: int = DEFAULT_RESTARTS,
@@ -124,7 +136,7 @@ def fit_clusters(points: DataFrame, cols: list[str], k: int, restarts: int = DEF
     """Centres of the best of ``restarts`` k-means runs, polished to a fixed point."""
     k = min(k, distinct_points(points, cols))
     if k <= 1:
-        means = points.agg(*[F.avg(c).alias(c) for c in cols]).first()
+        means = complete(points, cols).agg(*[F.avg(c).alias(c) for c in cols]).first()
         return [[float(means[c]) for c in cols]]
     found = best_of_restarts(points, cols, [k], restarts, seed)[k]
     return polish(points, cols, found)[0]

@@ -30,16 +30,19 @@ def coefficients(spark, model, terms: list[str]) -> DataFrame:
 
 
 def gradient_max(features: DataFrame, label: str, model, c: float = 1.0, features_col: str = "features") -> float:
-    """Largest absolute gradient component of 0.5*||beta||^2 + C*sum(log-loss)."""
+    """Largest absolute gradient component of 0.5*||beta||^2 + C*sum(log-loss).
+
+    Residuals p - y come from the model's probabilities; per-feature sums are a
+    grouped aggregate over the exploded feature values, one row per feature.
+    """
     from pyspark.ml.functions import vector_to_array
+    scored = model.transform(features.select(features_col, label))
+    resid = scored.select(vector_to_array(features_col).alias("x"),
+                          (vector_to_array("probability")[1] - F.col(label)).alias("r"))
+    g0 = resid.agg(F.sum("r")).first()[0] or 0.0
+    per_feature = (resid.select("r", F.posexplode("x").alias("i", "xi")).filter(F.col("xi") != 0)
+                   .groupBy("i").agg(F.sum(F.col("xi") * F.col("r")).alias("g")).collect())
     beta = model.coefficients.toArray().tolist()
-    b = float(model.intercept)
-    arr = features.select(vector_to_array(features_col).alias("x"), F.col(label).alias("y"))
-    margin = F.aggregate(F.arrays_zip("x", F.array(*[F.lit(v) for v in beta])),
-                         F.lit(b), lambda acc, p: acc + p["x"] * p["1"])
-    resid = arr.select("x", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.col("y")).alias("r"))
-    dims = len(beta)
-    sums = resid.agg(F.sum("r").alias("g0"),
-                     *[F.sum(F.col("x")[i] * F.col("r")).alias(f"g{i + 1}") for i in range(dims)]).first()
-    grads = [c * sums["g0"]] + [beta[i] + c * sums[f"g{i + 1}"] for i in range(dims)]
+    sums = {r["i"]: r["g"] for r in per_feature}
+    grads = [c * g0] + [b + c * sums.get(i, 0.0) for i, b in enumerate(beta)]
     return max(abs(g) for g in grads)

@@ -40,6 +40,7 @@ def spark():
     checkpoints = tempfile.mkdtemp(prefix="storelens-test-ckpt-")
     session = (SparkSession.builder.master("local[*]").appName("storelens-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")

@@ -125,3 +125,16 @@ def test_ingest_job_rerun_replaces(spark, medium_dir, tmp_out):
     reasons = {r[0] for r in out[seg.QUARANTINE].select("reason").distinct().collect()}
     assert reasons <= {"missing_customer", "non_positive_amount"}
     assert acc == seg.ingest_invoice_lines(spark, medium_dir).count()
+
+
+def test_customer_without_dates_gets_no_cluster(spark):
+    # Made-up lines: customer 9 has only undated purchases.
+    rows = [(c, f"2024-01-{d:02d} 10:00:00", 1, float(10 * c + d)) for c in range(1, 7) for d in range(1, 1 + c)]
+    rows += [(9, None, 2, 5.0)]
+    df = spark.createDataFrame(rows, "customer_id long, invoice_date string, quantity long, price double") \
+        .withColumn("invoice_date", F.col("invoice_date").cast("timestamp_ntz"))
+    s = seg.Segmentation(df, k=2, restarts=2)
+    out = {r["customer_id"]: r for r in s.segments().collect()}
+    assert out[9]["recency"] is None and out[9]["frequency"] == 0 and out[9]["cluster"] is None
+    assert out[9]["average_purchase_value"] is None
+    assert {out[c]["cluster"] for c in range(1, 7)} == {0, 1}
