@@ -36,10 +36,14 @@ def month_by_key(df: DataFrame, month: Column, key: str, value: Column) -> DataF
             .agg(F.sum(value).alias("revenue")))
 
 
+MAX_PIVOT_COLUMNS = 10_000
+
+
 def month_by_key_wide(df: DataFrame, month: Column, key: str, value: Column) -> DataFrame:
     """The wide month x key pivot; the key values become columns."""
+    from storelens.operators.text import bounded_values
     long = month_by_key(df, month, key, value).filter(F.col(key).isNotNull())
-    keys = sorted(r[0] for r in long.select(key).distinct().collect())
+    keys = sorted(r[0] for r in bounded_values(long.select(key).distinct(), [key], MAX_PIVOT_COLUMNS))
     return long.groupBy("month").pivot(key, keys).agg(F.first("revenue")).orderBy("month")
 
 

@@ -112,7 +112,9 @@ class Corpus:
 
     @cached_property
     def labels(self) -> list[str]:
-        return sorted(r[0] for r in self.reviews.select("sentiment").distinct().collect())
+        """Sorted distinct sentiments of all parsed reviews (a handful of labels)."""
+        distinct = self.reviews.select("sentiment").distinct()
+        return sorted(r[0] for r in text.bounded_values(distinct, ["sentiment"], naive_bayes.MAX_CLASSES))
 
 
 # ---------------------------------------------------------------- loading
