@@ -40,7 +40,7 @@ def as_double(df: DataFrame, name: str):
 # Quantile selection: histogram bins per pass, and the largest number of values
 # in a target's range that is resolved by collecting the range's value counts.
 QUANTILE_BINS = 1024
-CANDIDATE_LIMIT = 100_000
+CANDIDATE_LIMIT = 2048
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list]:
@@ -56,7 +56,8 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
     """
     if not cols:
         return {}
-    values = df.select(*[as_double(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
+    from storelens.sources.tables import spread
+    values = spread(df.select(*[as_double(df, c).alias(f"v{i}") for i, c in enumerate(cols)]))
     stats = values.agg(*[e for i in range(len(cols)) for e in (
         F.count(f"v{i}").alias(f"n{i}"), F.min(f"v{i}").alias(f"lo{i}"), F.max(f"v{i}").alias(f"hi{i}"))]).first()
     targets = {}  # (column index, rank) -> [lo, hi, values below lo, values in range]
@@ -102,21 +103,26 @@ def _in_range(col: str, lo: float, hi: float):
     return (F.col(col) >= F.lit(lo)) & (F.col(col) <= F.lit(hi))
 
 
+def _ranges(targets: dict) -> list[tuple]:
+    """Distinct (column index, lo, hi) ranges; targets sharing a range share one pass."""
+    return sorted({(t[0], r[0], r[1]) for t, r in targets.items()})
+
+
 def _settle(values: DataFrame, targets: dict) -> dict:
-    """Collect the value counts inside each target's range and pick the rank."""
-    ids = list(targets)
+    """Collect the value counts inside each range and pick every target's rank."""
+    ranges = _ranges(targets)
     stacked = values.select(F.explode(F.array(*[
-        F.when(_in_range(f"v{i}", r[0], r[1]), F.struct(F.lit(j).alias("t"), F.col(f"v{i}").alias("v")))
-        for j, ((i, _), r) in enumerate(targets.items())])).alias("s")).filter(F.col("s").isNotNull())
+        F.when(_in_range(f"v{i}", lo, hi), F.struct(F.lit(j).alias("t"), F.col(f"v{i}").alias("v")))
+        for j, (i, lo, hi) in enumerate(ranges)])).alias("s")).filter(F.col("s").isNotNull())
     rows = stacked.groupBy("s.t", "s.v").count().collect()
-    by_target: dict[int, list] = {}
+    by_range: dict[int, list] = {}
     for r in rows:
-        by_target.setdefault(r["t"], []).append((r["v"], r["count"]))
+        by_range.setdefault(r["t"], []).append((r["v"], r["count"]))
     found = {}
-    for j, t in enumerate(ids):
-        want = t[1] - targets[t][2]
+    for t, (lo, hi, below, _) in targets.items():
+        want = t[1] - below
         seen = 0
-        for v, cnt in sorted(by_target.get(j, [])):
+        for v, cnt in sorted(by_range.get(ranges.index((t[0], lo, hi)), [])):
             seen += cnt
             if seen > want:
                 found[t] = v
@@ -126,10 +132,9 @@ def _settle(values: DataFrame, targets: dict) -> dict:
 
 def _narrow(values: DataFrame, targets: dict) -> dict:
     """One histogram pass: shrink every target's range to the bin holding its rank."""
-    ids = list(targets)
+    ranges = _ranges(targets)
     parts = []
-    for j, ((i, _), r) in enumerate(targets.items()):
-        lo, hi = r[0], r[1]
+    for j, (i, lo, hi) in enumerate(ranges):
         v = F.col(f"v{i}")
         b = F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * QUANTILE_BINS), F.lit(QUANTILE_BINS - 1))
         parts.append(F.when(_in_range(f"v{i}", lo, hi),
@@ -141,10 +146,9 @@ def _narrow(values: DataFrame, targets: dict) -> dict:
     for r in bins:
         per.setdefault(r["t"], []).append((r["b"], r["n"], r["lo"], r["hi"]))
     out = {}
-    for j, t in enumerate(ids):
-        lo, hi, below, _ = targets[t]
+    for t, (lo, hi, below, _) in targets.items():
         want = t[1] - below
-        for _, n, blo, bhi in sorted(per[j]):
+        for _, n, blo, bhi in sorted(per[ranges.index((t[0], lo, hi))]):
             if want < n:
                 out[t] = [blo, bhi, below, n]
                 break

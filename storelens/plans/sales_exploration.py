@@ -373,3 +373,16 @@ def monthly_category_pivot(spark: SparkSession, folder: str) -> DataFrame:
     roles = roles_of(df)
     month = F.date_format(_order_date(roles), "yyyy-MM")
     return sales.month_by_key_wide(df, month, roles["category"], _sales_value(df, roles))
+
+
+def explore_sales_job(spark: SparkSession, folder: str, output_dir: str,
+                      overrides: dict | None = None) -> dict[str, DataFrame]:
+    """Run every exploration report on the store export and write each below ``output_dir``.
+
+    Report folders are replaced on each run.
+    """
+    tables = explore_sales(load(spark, folder), overrides)
+    base = output_dir.rstrip("/")
+    for name, df in tables.items():
+        df.coalesce(1).write.mode("overwrite").parquet(f"{base}/{name}")
+    return {name: spark.read.parquet(f"{base}/{name}") for name in tables}
