@@ -124,6 +124,30 @@ def promote_numeric_columns(df: DataFrame, threshold: float = NUMBER_PROMOTION_T
     return _promote(df, {c: parse_decimal_text(_c(c)) for c in _string_cols(df)}, threshold)
 
 
+def promote_types(df: DataFrame, date_threshold: float = DATE_PROMOTION_THRESHOLD,
+                  number_threshold: float = NUMBER_PROMOTION_THRESHOLD):
+    """Date promotion followed by number promotion, with all parse rates from one pass.
+
+    Number candidates are the text columns left after date promotion; their
+    values are unchanged by it, so their rates can be computed alongside.
+    Returns the retyped table, the date decisions and the number decisions.
+    """
+    dates = {c: parse_timestamp_text(_c(c)) for c in date_candidates(df)}
+    numbers = {c: parse_decimal_text(_c(c)) for c in _string_cols(df)}
+    both = {**{("d", c): e for c, e in dates.items()}, **{("n", c): e for c, e in numbers.items()}}
+    rates = _parse_rates(df, both)
+    date_decisions = [Promotion(c, rates[("d", c)], rates[("d", c)] is not None and rates[("d", c)] >= date_threshold)
+                      for c in dates]
+    as_dates = {d.column_name for d in date_decisions if d.promoted}
+    number_decisions = [Promotion(c, rates[("n", c)],
+                                  rates[("n", c)] is not None and rates[("n", c)] >= number_threshold)
+                        for c in numbers if c not in as_dates]
+    as_numbers = {d.column_name for d in number_decisions if d.promoted}
+    out = df.select(*[dates[c].alias(c) if c in as_dates else numbers[c].alias(c) if c in as_numbers else _c(c)
+                      for c in df.columns])
+    return out, date_decisions, number_decisions
+
+
 def promotions_frame(spark, decisions: list[Promotion]) -> DataFrame:
     return spark.createDataFrame([(d.column_name, d.parse_rate, d.promoted) for d in decisions],
                                  "column_name string, parse_rate double, promoted boolean")

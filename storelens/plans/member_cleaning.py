@@ -20,6 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.dates import parse_timestamp_text
 from storelens.functions.numbers import parse_decimal_text
 from storelens.functions.text import normalize_gender
 from storelens.operators import cleaning, profiling
@@ -66,20 +67,30 @@ class MemberCleaning:
         return cleaning.blank_strings_to_null(self.deduplicated)
 
     @cached_property
+    def _promotions(self):
+        return cleaning.promote_types(self.blanked)
+
+    @property
     def _dates(self):
-        return cleaning.promote_date_columns(self.blanked)
+        _, dates, _ = self._promotions
+        promoted = {d.column_name for d in dates if d.promoted}
+        dated = self.blanked.select(*[
+            parse_timestamp_text(F.col(f"`{c}`")).alias(c) if c in promoted else F.col(f"`{c}`")
+            for c in self.blanked.columns])
+        return dated, dates
 
     @property
     def dated(self) -> DataFrame:
         return self._dates[0]
 
-    @cached_property
+    @property
     def _numbers(self):
-        return cleaning.promote_numeric_columns(self.dated)
+        retyped, _, numbers = self._promotions
+        return retyped, numbers
 
     @property
     def numbered(self) -> DataFrame:
-        return self._numbers[0]
+        return self._promotions[0]
 
     @cached_property
     def standardized(self) -> DataFrame:
