@@ -100,6 +100,12 @@ def customer_rfm_undated(spark: SparkSession, folder: str) -> DataFrame:
     return rfm_table(load(spark, folder), dated=False)
 
 
+def rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, std, min, exact quartiles and max of each RFM feature over customers."""
+    from storelens.operators.profiling import describe_numeric
+    return describe_numeric(customer_rfm(spark, folder), FEATURES + ["average_purchase_value"])
+
+
 def rfm_zscores_of(rfm: DataFrame) -> DataFrame:
     return transactions.zscores(rfm, FEATURES)
 
@@ -328,6 +334,14 @@ SELECT customer_id, CAST(floor(epoch(s - last_purchase) / 86400) AS BIGINT) AS r
 FROM totals, snap
 """
 
+RFM_SUMMARY_SQL = f"""
+WITH rfm AS ({CUSTOMER_RFM_SQL})
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"min({c})::DOUBLE AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
+    f"quantile_cont({c}, 0.75) AS p75, max({c})::DOUBLE AS max FROM rfm"
+    for c in ["recency", "frequency", "monetary", "average_purchase_value"])
+
 CUSTOMER_RFM_UNDATED_SQL = f"""
 WITH {_TOTALS}
 SELECT customer_id, frequency, monetary, CAST(0 AS BIGINT) AS recency, monetary / frequency AS average_purchase_value

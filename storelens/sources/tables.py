@@ -48,7 +48,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     cluster has slots, rows are hash-partitioned by ``keys`` (or round-robin);
     large inputs keep the scan's own partitioning.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's partitioning
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -23,6 +23,7 @@ CASES = [
     (seg.rfm_zscores, seg.RFM_ZSCORES_SQL),
     (seg.ingest_invoice_lines, seg.INGEST_INVOICE_LINES_SQL),
     (seg.merge_customer_rfm, seg.MERGE_CUSTOMER_RFM_SQL),
+    (seg.rfm_summary, seg.RFM_SUMMARY_SQL),
 ]
 
 
