@@ -202,7 +202,8 @@ def _lr_label():
     return F.when(F.col("sentiment") == POSITIVE, 1.0).otherwise(0.0).alias("label")
 
 
-def logistic_fit(corpus: Corpus, docs: DataFrame, vocabulary: DataFrame):
+def logistic_fit(docs: DataFrame, vocabulary: DataFrame):
+    """TF-IDF vectors of ``docs`` (materialised) and the logistic model fitted on them."""
     vectors = features.tfidf_vectors(docs.select("line_no", "sentiment", "terms"), "terms", vocabulary)
     data = reliable_checkpoint(vectors.select("line_no", "features", _lr_label()))
     return data, logistic.fit(data, "label")
@@ -211,7 +212,7 @@ def logistic_fit(corpus: Corpus, docs: DataFrame, vocabulary: DataFrame):
 def fit_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficient per vocabulary term, plus the intercept (null term)."""
     corpus = Corpus(spark, folder)
-    _, model = logistic_fit(corpus, corpus.prepared, corpus.vocabulary)
+    _, model = logistic_fit(corpus.prepared, corpus.vocabulary)
     terms, _ = features.vocabulary_lists(corpus.vocabulary)
     return logistic.coefficients(spark, model, terms)
 
@@ -268,7 +269,7 @@ class Classification:
             self.vocabulary, label="sentiment"))
         test_docs = self.test.select("line_no", F.col("sentiment").alias("actual"))
         nb_pred = naive_bayes.predict(self._weights(self.test), test_docs, nb, "line_no", "sentiment")
-        _, lr = logistic_fit(self.corpus, self.train, self.vocabulary)
+        _, lr = logistic_fit(self.train, self.vocabulary)
         test_vec = features.tfidf_vectors(self.test.select("line_no", "sentiment", "terms"), "terms", self.vocabulary)
         lr_pred = lr.transform(test_vec).select(
             "line_no", F.col("sentiment").alias("actual"),

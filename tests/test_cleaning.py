@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from storelens.functions.numbers import parse_decimal_text
 from storelens.functions.text import blank_to_null, normalize_gender, strip_ws

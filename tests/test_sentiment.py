@@ -125,7 +125,7 @@ def test_split_without_stratification(spark):
 
 def test_logistic_gradient_small(spark, medium_dir):
     corpus = st.Corpus(spark, medium_dir)
-    data, model = st.logistic_fit(corpus, corpus.prepared, corpus.vocabulary)
+    data, model = st.logistic_fit(corpus.prepared, corpus.vocabulary)
     n = data.count()
     assert logistic.gradient_max(data, "label", model) <= 1e-4 * n
     coef = st.fit_logistic_regression(spark, medium_dir)
@@ -146,3 +146,13 @@ def test_classification_job(spark, medium_dir, tmp_out):
     assert len(errors) <= 5 and all(e["actual"] != e["predicted"] for e in errors)
     assert out["top_terms"].groupBy("sentiment").count().agg(F.max("count")).first()[0] <= 200
     assert out["confusion_matrix_0"].count() == 4
+
+
+def test_term_counts_column_and_staged_agree(spark):
+    docs = spark.createDataFrame([(1, "bb aa bb cc aa bb"), (2, ""), (3, "x")], "doc long, clean_text string")
+    terms = docs.select("doc", text.ngram_terms("clean_text").alias("terms"))
+    staged = {r[0]: [tuple(x) for x in r[1]] for r in text.with_term_counts(terms, "terms").select("doc", "counts").collect()}
+    column = {r[0]: [tuple(x) for x in r[1]] for r in terms.select("doc", text.term_counts("terms")).collect()}
+    assert staged == column
+    assert dict(staged[1]) == {"aa": 2, "bb": 3, "cc": 1, "bb aa": 1, "aa bb": 2, "bb cc": 1, "cc aa": 1}
+    assert staged[2] == [] and staged[3] == []
