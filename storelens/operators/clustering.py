@@ -5,7 +5,7 @@ iterations as Spark jobs); restarts run concurrently from a thread pool, as
 Spark schedules jobs from several threads. The best restart by within-cluster
 sum of squares is then iterated to a fixed point of Lloyd's step with the
 cluster means as centres, so that every point is nearest to the mean of its own
-cluster. Only centres (k x dimensions numbers) ever reach the driver.
+cluster. Only centres (k x dimensions numbers) ever reach Spark's driver.
 """
 
 from __future__ import annotations

@@ -290,7 +290,7 @@ def merge_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     return state.read()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL restatements
 
 _AMOUNT = "CAST(quantity AS DOUBLE) * price"
 _VALID = f"customer_id IS NOT NULL AND {_AMOUNT} > 0"

@@ -293,7 +293,7 @@ def clean_member_records_job(spark: SparkSession, folder: str, output_dir: str)
     return {name: spark.read.parquet(f"{base}/{name}") for name in tables}
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL restatements
 #
 # The statements below restate each report for the member export's schema. File
 # order is the scan order (``row_number() OVER ()``).

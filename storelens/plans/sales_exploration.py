@@ -223,7 +223,7 @@ def explore_sales(df: DataFrame, overrides: dict | None = None) -> dict[str, Dat
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL restatements
 
 _DATE_SQL = """CASE
   WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(order_date AS DATE)

@@ -342,7 +342,7 @@ def classify_review_sentiment_job(spark: SparkSession, folder: str, output_dir:
     return {name: spark.read.parquet(f"{base}/{name}") for name in tables}
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL restatements
 
 _WS = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\p{Z}]"
 _NON_WS = r"[^\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\p{Z}]"
