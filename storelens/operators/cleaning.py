@@ -20,7 +20,7 @@ from storelens.functions.dates import parse_timestamp_text
 from storelens.functions.numbers import parse_decimal_text
 from storelens.functions.text import blank_to_null, normalize_gender, strip_ws
 from storelens.operators.ordering import ordered_fill
-from storelens.operators.statistics import exact_quantiles, most_frequent
+from storelens.operators.statistics import exact_quantiles, most_frequent, numeric_stats
 from storelens.sources.tables import ORDER_COLS, ORDER_FILE, ORDER_ROW, data_columns
 
 DATE_PROMOTION_THRESHOLD = 0.5
@@ -207,11 +207,14 @@ def _kind(df: DataFrame, name: str) -> str:
 def plan_imputation(df: DataFrame) -> list[Imputation]:
     """Which columns have nulls, how many, and the value each will be filled with."""
     cols = data_columns(df)
-    row = df.agg(*[F.count_if(_c(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    numeric = [c for c in cols if _kind(df, c) == "median"]
+    stats = [e.alias(f"s{i}_{j}") for i, c in enumerate(numeric) for j, e in enumerate(numeric_stats(df, c))]
+    row = df.agg(*[F.count_if(_c(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)], *stats).first()
     plan = [Imputation(c, row[f"n{i}"], _kind(df, c)) for i, c in enumerate(cols) if row[f"n{i}"] > 0]
     medians = [p.column_name for p in plan if p.kind == "median"]
     if medians:
-        q = exact_quantiles(df, medians, [0.5])
+        known = {c: tuple(row[f"s{i}_{j}"] for j in range(3)) for i, c in enumerate(numeric)}
+        q = exact_quantiles(df, medians, [0.5], stats={c: known[c] for c in medians})
         for p in plan:
             if p.kind == "median":
                 p.value = q[p.column_name][0]

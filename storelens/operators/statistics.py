@@ -28,6 +28,12 @@ def select_by_type(df: DataFrame, kind: str) -> DataFrame:
                        if isinstance(f.dataType, wanted) and f.name not in ORDER_COLS])
 
 
+def numeric_stats(df: DataFrame, name: str) -> list:
+    """Aggregates giving the (count, min, max) ``exact_quantiles`` starts from."""
+    v = as_double(df, name)
+    return [F.count(v), F.min(v), F.max(v)]
+
+
 def as_double(df: DataFrame, name: str):
     """A numeric column as double with NaN turned into null."""
     dtype = df.schema[name].dataType
@@ -43,7 +49,8 @@ QUANTILE_BINS = 1024
 CANDIDATE_LIMIT = 2048
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list]:
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
+                    stats: dict[str, tuple] | None = None) -> dict[str, list]:
     """Exact quantiles with linear interpolation between neighbours, nulls skipped.
 
     Returns ``{column: [value per prob]}``; values are None for an empty column.
@@ -53,13 +60,19 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
     max) and the range narrows to the bin holding the rank; then the value counts
     in the range are collected and the rank is read off. No task ever holds more
     than one bin count per target, unlike a single percentile buffer.
+
+    ``stats`` may give ``{column: (non-null count, min, max)}`` from an aggregate
+    the caller runs anyway, saving the first pass.
     """
     if not cols:
         return {}
     from storelens.sources.tables import spread
     values = spread(df.select(*[as_double(df, c).alias(f"v{i}") for i, c in enumerate(cols)]))
-    stats = values.agg(*[e for i in range(len(cols)) for e in (
-        F.count(f"v{i}").alias(f"n{i}"), F.min(f"v{i}").alias(f"lo{i}"), F.max(f"v{i}").alias(f"hi{i}"))]).first()
+    if stats is None:
+        row = values.agg(*[e for i in range(len(cols)) for e in (
+            F.count(f"v{i}").alias(f"n{i}"), F.min(f"v{i}").alias(f"lo{i}"), F.max(f"v{i}").alias(f"hi{i}"))]).first()
+        stats = {c: (row[f"n{i}"], row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(cols)}
+    stats = {f"{k}{i}": v for i, c in enumerate(cols) for k, v in zip(("n", "lo", "hi"), stats[c])}
     targets = {}  # (column index, rank) -> [lo, hi, values below lo, values in range]
     for i in range(len(cols)):
         n = stats[f"n{i}"]
