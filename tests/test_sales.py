@@ -29,6 +29,7 @@ CASES = [
     (sales.age_histogram, sales.AGE_HISTOGRAM_SQL),
     (sales.age_density_curve, sales.AGE_DENSITY_CURVE_SQL),
     (sales.ingest_retail_orders, sales.INGEST_RETAIL_ORDERS_SQL),
+    (sales.table_overview, sales.TABLE_OVERVIEW_SQL),
 ]
 
 
@@ -37,7 +38,7 @@ def test_matches_sql(spark, medium_dir, query, sql):
     assert_same(query(spark, medium_dir), medium_dir, sql)
 
 
-@pytest.mark.parametrize("query,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, data_root, query, sql):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
