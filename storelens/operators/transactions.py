@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from storelens.functions.dates import whole_days_between
 
 
+# Amounts are quantity x a price in cents; at 4 decimal places they are exact, so
+# sums taken in any order (tasks, micro-batches, merges) give the same result.
+MONEY = "decimal(38,4)"
+
+
+def money_sum(col: str) -> Column:
+    """Order-independent sum of an amount column (exact decimal, double result)."""
+    return F.sum(F.col(col).cast(MONEY)).cast("double")
+
+
 def with_amount(df: DataFrame, quantity: str | None, price: str | None, total: str | None = None,
                 name: str = "amount") -> DataFrame:
     """Add the transaction amount: the total column if bound, else quantity x price."""
@@ -38,7 +48,7 @@ def valid_purchases(df: DataFrame, customer: str, amount: str = "amount") -> Dat
 
 def customer_totals(valid: DataFrame, customer: str, date: str | None, amount: str = "amount") -> DataFrame:
     """Latest date, dated line count and amount sum per customer."""
-    aggs = [F.sum(amount).alias("monetary")]
+    aggs = [money_sum(amount).alias("monetary")]
     if date:
         aggs = [F.max(date).alias("last_purchase"), F.count(date).alias("frequency")] + aggs
     else:

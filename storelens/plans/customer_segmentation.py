@@ -74,7 +74,7 @@ def country_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase revenue and distinct customers per country, highest revenue first."""
     valid = purchases(load(spark, folder))
     return (valid.groupBy("country")
-            .agg(F.sum("amount").alias("revenue"), F.count_distinct("customer_id").alias("customers"))
+            .agg(transactions.money_sum("amount").alias("revenue"), F.count_distinct("customer_id").alias("customers"))
             .orderBy(F.desc("revenue"), F.asc("country")))
 
 
@@ -83,7 +83,7 @@ def monthly_invoice_revenue(spark: SparkSession, folder: str) -> DataFrame:
     valid = purchases(load(spark, folder))
     return calendar.gap_free_totals(
         valid, F.col("invoice_date"),
-        {"revenue": F.sum("amount").cast("double"), "lines": F.count(F.lit(1)),
+        {"revenue": transactions.money_sum("amount"), "lines": F.count(F.lit(1)),
          "customers": F.count_distinct("customer_id")},
         unit="month", label="month_end")
 
@@ -249,7 +249,7 @@ def batch_totals(lines: DataFrame) -> DataFrame:
     """Per-customer totals of one batch of lines."""
     return (purchases(lines).groupBy("customer_id")
             .agg(F.max("invoice_date").alias("last_purchase"), F.count(F.lit(1)).alias("frequency"),
-                 F.sum("amount").alias("monetary")))
+                 F.sum(F.col("amount").cast(transactions.MONEY)).alias("monetary")))
 
 
 def merge_customer_batch(state: BatchTable, lines: DataFrame, batch_id: int) -> bool:
@@ -273,9 +273,10 @@ def merge_customer_batch(state: BatchTable, lines: DataFrame, batch_id: int) ->
             "customer_id",
             F.greatest("last_purchase", "p_last_purchase").alias("last_purchase"),
             (F.col("frequency") + F.coalesce("p_frequency", F.lit(0))).alias("frequency"),
-            (F.col("monetary") + F.coalesce("p_monetary", F.lit(0.0))).alias("monetary"))
+            (F.col("monetary") + F.coalesce("p_monetary", F.lit(0).cast(transactions.MONEY)))
+            .cast(transactions.MONEY).alias("monetary"))
     state.write_batch(merged.select("customer_id", "last_purchase", F.col("frequency").cast("bigint"),
-                                    F.col("monetary").cast("double")), batch_id)
+                                    F.col("monetary").cast(transactions.MONEY)), batch_id)
     return True
 
 
@@ -287,12 +288,14 @@ def merge_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     state = BatchTable(spark, new_work_dir(spark, "customer-state"), STATE_KEYS)
     for batch_id, start in enumerate(cuts):
         merge_customer_batch(state, lines.filter(quarter == F.lit(start)), batch_id)
-    return state.read()
+    current = state.read()
+    return current.select("customer_id", "last_purchase", "frequency", F.col("monetary").cast("double"))
 
 
 # ---------------------------------------------------------------- SQL restatements
 
 _AMOUNT = "CAST(quantity AS DOUBLE) * price"
+_MONEY_SUM = f"CAST(sum(CAST({_AMOUNT} AS DECIMAL(38, 4))) AS DOUBLE)"
 _VALID = f"customer_id IS NOT NULL AND {_AMOUNT} > 0"
 
 INVOICE_LINE_AMOUNTS_SQL = f"SELECT *, {_AMOUNT} AS amount FROM invoice_lines"
@@ -309,12 +312,12 @@ FROM invoice_lines GROUP BY ALL
 """
 
 COUNTRY_REVENUE_SQL = f"""
-SELECT country, sum({_AMOUNT}) AS revenue, count(DISTINCT customer_id) AS customers
+SELECT country, {_MONEY_SUM} AS revenue, count(DISTINCT customer_id) AS customers
 FROM invoice_lines WHERE {_VALID} GROUP BY country ORDER BY revenue DESC, country
 """
 
 MONTHLY_INVOICE_REVENUE_SQL = f"""
-WITH m AS (SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS p, sum({_AMOUNT}) AS revenue,
+WITH m AS (SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS p, {_MONEY_SUM} AS revenue,
                   count(*) AS lines, count(DISTINCT customer_id) AS customers
            FROM invoice_lines WHERE {_VALID} GROUP BY 1),
 s AS (SELECT CAST(unnest(generate_series(min(p), max(p), INTERVAL 1 MONTH)) AS DATE) AS p FROM m)
@@ -324,7 +327,7 @@ FROM s LEFT JOIN m USING (p) ORDER BY 1
 """
 
 _TOTALS = f"""totals AS (SELECT customer_id, max(invoice_date) AS last_purchase, count(*) AS frequency,
-                   sum({_AMOUNT}) AS monetary FROM invoice_lines WHERE {_VALID} GROUP BY customer_id)"""
+                   {_MONEY_SUM} AS monetary FROM invoice_lines WHERE {_VALID} GROUP BY customer_id)"""
 
 CUSTOMER_RFM_SQL = f"""
 WITH {_TOTALS},

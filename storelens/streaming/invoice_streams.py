@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storelens.functions.dates import whole_days_between
+from storelens.operators.transactions import MONEY
 from storelens.sources.batch_table import BatchTable
 
 
@@ -25,14 +26,14 @@ def purchase_lines(lines: DataFrame) -> DataFrame:
 def monthly_revenue_updates(lines: DataFrame) -> DataFrame:
     """Revenue and purchase lines per invoice month (a streaming aggregate)."""
     return (purchase_lines(lines).groupBy(F.trunc(F.col("invoice_date"), "MM").alias("month"))
-            .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("lines")))
+            .agg(F.sum(F.col("amount").cast(MONEY)).alias("revenue"), F.count(F.lit(1)).alias("lines")))
 
 
 def customer_updates(lines: DataFrame) -> DataFrame:
     """Latest purchase, purchase lines and amount per customer (a streaming aggregate)."""
     return (purchase_lines(lines).groupBy("customer_id")
             .agg(F.max("invoice_date").alias("last_purchase"), F.count(F.lit(1)).alias("frequency"),
-                 F.sum("amount").alias("monetary")))
+                 F.sum(F.col("amount").cast(MONEY)).alias("monetary")))
 
 
 def run_into_table(updates: DataFrame, table: BatchTable, checkpoint_dir: str, available_now: bool = True):
@@ -59,9 +60,10 @@ def run_monthly_revenue_stream(spark: SparkSession, landing_dir: str, schema: St
 def rfm_from_state(state: DataFrame) -> DataFrame:
     """RFM features from per-customer totals; snapshot = latest purchase + 1 day."""
     snapshot = state.select(F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).scalar()
+    monetary = F.col("monetary").cast("double")
     return state.select("customer_id", whole_days_between(F.col("last_purchase"), snapshot).alias("recency"),
-                        F.col("frequency").cast("bigint"), F.col("monetary").cast("double"),
-                        F.try_divide(F.col("monetary"), F.col("frequency")).alias("average_purchase_value"))
+                        F.col("frequency").cast("bigint"), monetary.alias("monetary"),
+                        F.try_divide(monetary, F.col("frequency")).alias("average_purchase_value"))
 
 
 def run_customer_rfm_stream(spark: SparkSession, landing_dir: str, schema: StructType, table_dir: str,
