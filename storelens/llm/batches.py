@@ -44,7 +44,8 @@ def with_computed_columns(df: DataFrame, inputs: list[str], fields: list[T.Struc
 
 _ARROW = {T.LongType(): pa.int64(), T.IntegerType(): pa.int32(), T.DoubleType(): pa.float64(),
           T.StringType(): pa.string(), T.BinaryType(): pa.binary(), T.BooleanType(): pa.bool_(),
-          T.ArrayType(T.DoubleType()): pa.list_(pa.float64()), T.ArrayType(T.LongType()): pa.list_(pa.int64())}
+          T.ArrayType(T.DoubleType()): pa.list_(pa.float64()), T.ArrayType(T.LongType()): pa.list_(pa.int64()),
+          T.ArrayType(T.StringType()): pa.list_(pa.string())}
 
 
 def _quoted(name: str) -> str:

@@ -162,7 +162,8 @@ def _codec(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
-def _rank_file(tokenizer_dir: str | None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
+def read_rank_file(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
+    """A vocabulary file of the tokenizer folder (by default, the one that TOKENIZER_DIR names)."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
@@ -195,7 +196,7 @@ def decode_ids(docs: DataFrame, rank_file: bytes, ids: str = "token_ids", output
 
 def encoding_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; return its token count and digests of both results."""
-    ranks = _rank_file(tokenizer_dir)
+    ranks = read_rank_file(tokenizer_dir)
     both = decode_ids(encode_texts(docs.select("doc_id", "text"), ranks).drop("text"), ranks)
     return both.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
