@@ -156,9 +156,9 @@ class CrossParser:
             codes = columns[step, :n]
             following = flat[state[:n] * width + codes]
             broken = following < 0
-            count[:n] += broken
+            count[:n] += broken | (state[:n] == 0)  # a phrase starts here
             state[:n] = np.where(broken, fresh[codes], following)
-        return count + (columns[0] >= 0)
+        return count
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
