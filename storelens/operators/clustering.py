@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_RESTARTS = 10
 DEFAULT_SEED = 42
-MAX_POLISH_STEPS = 100
 
 
 def _sq_dist(cols: list[str], center) -> Column:
@@ -63,18 +62,18 @@ def best_of_restarts(points: DataFrame, cols: list[str], ks: list[int], restarts
     return {k: v[1] for k, v in best.items()}
 
 
-def polish(points: DataFrame, cols: list[str], centers: list[list[float]],
-           max_steps: int = MAX_POLISH_STEPS) -> tuple[list[list[float]], float]:
+def polish(points: DataFrame, cols: list[str], centers: list[list[float]]) -> tuple[list[list[float]], float]:
     """Lloyd steps until the assignment no longer changes; returns centres and inertia.
 
     Each step is one aggregate: the means of the points assigned to the current
     centres, plus how many points changed cluster since the previous centres.
     At the fixed point the centres are the cluster means and every point is
-    nearest to its own cluster's mean.
+    nearest to its own cluster's mean. A cluster that has lost all its points
+    starts anew at the point farthest from its centre.
     """
     points = complete(points, cols)
     previous = None
-    for _ in range(max_steps):
+    while True:
         assigned = points.select(*cols, nearest(cols, centers).alias("_c"),
                                  (nearest(cols, previous) if previous else F.lit(-1)).alias("_p"))
         stats = (assigned.groupBy("_c")
@@ -85,7 +84,13 @@ def polish(points: DataFrame, cols: list[str], centers: list[list[float]],
         new_centers = [list(c) for c in centers]
         for r in stats:
             new_centers[r["_c"]] = [float(r[c]) for c in cols]
-        if previous is not None and moved == 0:
+        empty = sorted(set(range(len(centers))) - {r["_c"] for r in stats})
+        if empty and stats:
+            away = F.least(*[_sq_dist(cols, c) for c in centers]) if len(centers) > 1 else _sq_dist(cols, centers[0])
+            far = points.select(*cols, away.alias("_away")).distinct().orderBy(F.desc("_away"), *cols).limit(len(empty))
+            for i, r in zip(empty, far.collect()):
+                new_centers[i] = [float(r[c]) for c in cols]
+        elif previous is not None and moved == 0:
             break
         previous, centers = centers, new_centers
     dist = F.least(*[_sq_dist(cols, c) for c in centers]) if len(centers) > 1 else _sq_dist(cols, centers[0])

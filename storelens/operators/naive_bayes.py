@@ -55,8 +55,8 @@ def compile_model(model: DataFrame, label: str = "label") -> CompiledModel:
     priors = {r[0]: r[1] for r in bounded_values(model.select(label, "log_prior").distinct(),
                                                   [label, "log_prior"], MAX_CLASSES)}
     classes = sorted(priors)
-    wide = model.groupBy("term").pivot(label, classes).agg(F.first("log_prob"))
-    wide = wide.select("term", *[F.col(f"`{c}`").alias(f"_lp{i}") for i, c in enumerate(classes)])
+    wide = model.groupBy("term").agg(*[F.first(F.when(F.col(label) == c, F.col("log_prob")), ignorenulls=True)
+                                       .alias(f"_lp{i}") for i, c in enumerate(classes)])
     return CompiledModel(classes, priors, reliable_checkpoint(wide))
 
 

@@ -36,15 +36,31 @@ def month_by_key(df: DataFrame, month: Column, key: str, value: Column) -> DataF
             .agg(F.sum(value).alias("revenue")))
 
 
-MAX_PIVOT_COLUMNS = 10_000
+def column_names(values: list[str], taken: tuple[str, ...] = ()) -> list[str]:
+    """A column name for each value: the value itself, made unique regardless of case.
+
+    Of values that differ only in case, the first in the given order keeps its name;
+    the others get ``_2``, ``_3`` and so on appended.
+    """
+    used = {t.lower() for t in taken}
+    names = []
+    for value in values:
+        name, n = value, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{value}_{n}"
+        used.add(name.lower())
+        names.append(name)
+    return names
 
 
 def month_by_key_wide(df: DataFrame, month: Column, key: str, value: Column) -> DataFrame:
-    """The wide month x key pivot; the key values become columns."""
-    from storelens.operators.text import bounded_values
+    """The wide month x key pivot: one column per key value, named by ``column_names``."""
     long = month_by_key(df, month, key, value).filter(F.col(key).isNotNull())
-    keys = sorted(r[0] for r in bounded_values(long.select(key).distinct(), [key], MAX_PIVOT_COLUMNS))
-    return long.groupBy("month").pivot(key, keys).agg(F.first("revenue")).orderBy("month")
+    keys = sorted(r[0] for r in long.select(key).distinct().collect())  # they become columns
+    cells = [F.first(F.when(F.col(key) == k, F.col("revenue")), ignorenulls=True).alias(name)
+             for k, name in zip(keys, column_names(keys, ("month",)))]
+    return long.groupBy("month").agg(*cells).orderBy("month") if cells else long.select("month").distinct()
 
 
 def approx_quartiles_by(df: DataFrame, key: str, value: Column, accuracy: int = 10000) -> DataFrame:

@@ -43,10 +43,8 @@ def as_double(df: DataFrame, name: str):
     return c.cast("double")
 
 
-# Quantile selection: histogram bins per pass, and the largest number of values
-# in a target's range that is resolved by collecting the range's value counts.
-QUANTILE_BINS = 1024
-CANDIDATE_LIMIT = 2048
+QUANTILE_BINS = 1024  # histogram bins per pass of the quantile selection
+_LARGEST = 1.7976931348623157e308
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
@@ -55,19 +53,17 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
 
     Returns ``{column: [value per prob]}``; values are None for an empty column.
     A quantile needs the values at two ranks. Each rank is found by distributed
-    selection: while more than ``CANDIDATE_LIMIT`` values lie in its range, one
-    aggregate counts the values per histogram bin (with each bin's actual min and
-    max) and the range narrows to the bin holding the rank; then the value counts
-    in the range are collected and the rank is read off. No task ever holds more
-    than one bin count per target, unlike a single percentile buffer.
+    selection: one aggregate counts the values per histogram bin (with each bin's
+    actual min and max) and the range narrows to the bin holding the rank, until
+    that bin holds a single value. Infinities have bins of their own. No task ever
+    holds more than one bin count per target, unlike a single percentile buffer.
 
     ``stats`` may give ``{column: (non-null count, min, max)}`` from an aggregate
     the caller runs anyway, saving the first pass.
     """
     if not cols:
         return {}
-    from storelens.sources.tables import spread
-    values = spread(df.select(*[as_double(df, c).alias(f"v{i}") for i, c in enumerate(cols)]))
+    values = df.select(*[as_double(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
     if stats is None:
         row = values.agg(*[e for i in range(len(cols)) for e in (
             F.count(f"v{i}").alias(f"n{i}"), F.min(f"v{i}").alias(f"lo{i}"), F.max(f"v{i}").alias(f"hi{i}"))]).first()
@@ -84,14 +80,8 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
                 targets[(i, k)] = [stats[f"lo{i}"], stats[f"hi{i}"], 0, n]
     found: dict[tuple, float] = {}
     while targets:
-        narrow = {t: r for t, r in targets.items() if r[3] > CANDIDATE_LIMIT and r[0] < r[1]}
-        for t, r in targets.items():
-            if r[0] == r[1]:
-                found[t] = r[0]
-        settle = {t: r for t, r in targets.items() if t not in narrow and t not in found}
-        if settle:
-            found.update(_settle(values, settle))
-        targets = {t: r for t, r in narrow.items()}
+        found.update({t: r[0] for t, r in targets.items() if r[0] == r[1]})
+        targets = {t: r for t, r in targets.items() if r[0] < r[1]}
         if targets:
             targets = _narrow(values, targets)
     out = {}
@@ -107,7 +97,7 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
             k1 = min(k0 + 1, n - 1)
             frac = pos - k0
             a, b = found[(i, k0)], found[(i, k1)]
-            res.append(a + frac * (b - a) if frac else a)
+            res.append(a + frac * (b - a) if frac and a != b else a)
         out[c] = res
     return out
 
@@ -121,26 +111,14 @@ def _ranges(targets: dict) -> list[tuple]:
     return sorted({(t[0], r[0], r[1]) for t, r in targets.items()})
 
 
-def _settle(values: DataFrame, targets: dict) -> dict:
-    """Collect the value counts inside each range and pick every target's rank."""
-    ranges = _ranges(targets)
-    stacked = values.select(F.explode(F.array(*[
-        F.when(_in_range(f"v{i}", lo, hi), F.struct(F.lit(j).alias("t"), F.col(f"v{i}").alias("v")))
-        for j, (i, lo, hi) in enumerate(ranges)])).alias("s")).filter(F.col("s").isNotNull())
-    rows = stacked.groupBy("s.t", "s.v").count().collect()
-    by_range: dict[int, list] = {}
-    for r in rows:
-        by_range.setdefault(r["t"], []).append((r["v"], r["count"]))
-    found = {}
-    for t, (lo, hi, below, _) in targets.items():
-        want = t[1] - below
-        seen = 0
-        for v, cnt in sorted(by_range.get(ranges.index((t[0], lo, hi)), [])):
-            seen += cnt
-            if seen > want:
-                found[t] = v
-                break
-    return found
+def _bin(v, lo: float, hi: float):
+    """The histogram bin of a value between ``lo`` and ``hi``; infinities come first and last."""
+    low, high = max(lo, -_LARGEST), min(hi, _LARGEST)
+    scale = 1.0 if high - low < float("inf") else 0.5  # the width itself may be too large for a double
+    width = high * scale - low * scale
+    inner = F.least(F.floor((v * scale - F.lit(low * scale)) / F.lit(width) * QUANTILE_BINS), F.lit(QUANTILE_BINS - 1)) \
+        if width else F.lit(0)
+    return F.when(v == float("-inf"), -1).when(v == float("inf"), QUANTILE_BINS).otherwise(inner)
 
 
 def _narrow(values: DataFrame, targets: dict) -> dict:
@@ -149,7 +127,7 @@ def _narrow(values: DataFrame, targets: dict) -> dict:
     parts = []
     for j, (i, lo, hi) in enumerate(ranges):
         v = F.col(f"v{i}")
-        b = F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * QUANTILE_BINS), F.lit(QUANTILE_BINS - 1))
+        b = _bin(v, lo, hi)
         parts.append(F.when(_in_range(f"v{i}", lo, hi),
                             F.struct(F.lit(j).alias("t"), b.cast("int").alias("b"), v.alias("v"))))
     stacked = values.select(F.explode(F.array(*parts)).alias("s")).filter(F.col("s").isNotNull())

@@ -182,8 +182,8 @@ def cluster_scatter_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer segments: RFM features, average purchase value and cluster."""
-    return Segmentation(load(spark, folder)).segments()
+    """Run the whole segmentation job; return each customer's RFM features and cluster."""
+    return segment_customers_job(spark, load(spark, folder), new_work_dir(spark, "segmentation"))["customer_segments"]
 
 
 def segment_customers_job(spark: SparkSession, lines: DataFrame, output_dir: str,
@@ -219,8 +219,8 @@ def classify_lines(df: DataFrame) -> DataFrame:
 
 
 def ingest_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted purchase lines with amount and invoice month."""
-    return classify_lines(load(spark, folder)).filter(F.col("reason").isNull()).drop("reason")
+    """Run the ingestion; return the accepted purchase lines with amount and invoice month."""
+    return ingest_invoice_lines_job(spark, load(spark, folder), new_work_dir(spark, "invoice-lines"))[ACCEPTED]
 
 
 def ingest_invoice_lines_job(spark: SparkSession, lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:

@@ -27,7 +27,7 @@ from storelens.operators import cleaning, profiling
 from storelens.operators.ordering import ordered_fill, sort_stored
 from storelens.sources.tables import ORDER_COLS, data_columns, read_table_in_order
 from storelens.sources.text_files import missing_tokens_to_null as tokens_to_null
-from storelens.sources.workspace import reliable_checkpoint
+from storelens.sources.workspace import new_work_dir, reliable_checkpoint, save_table
 
 TABLE = "member_records"
 
@@ -164,12 +164,13 @@ def _stages(spark: SparkSession, folder: str, checkpoint: bool = True) -> Member
 
 def missing_tokens_to_null(spark: SparkSession, folder: str) -> DataFrame:
     """The member export with the standard missing-value tokens turned into nulls."""
-    return _visible(_stages(spark, folder, checkpoint=False).raw)
+    return _in_order(_stages(spark, folder, checkpoint=False).raw)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Type, nulls, null percentage and exact distinct values per column."""
-    return profiling.quality_report(_stages(spark, folder, checkpoint=False).raw)
+    report = profiling.quality_report(_stages(spark, folder, checkpoint=False).raw)
+    return save_table(report.coalesce(1), "quality-report")
 
 
 def approx_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +215,7 @@ def promote_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
 def parse_currency_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Salary text and the amount it denotes (null when not a number)."""
     raw = _stages(spark, folder, checkpoint=False).raw
-    return raw.select("member_id", F.col("salary").alias("salary_text"),
+    return sort_stored(raw).select("member_id", F.col("salary").alias("salary_text"),
                       parse_decimal_text(F.col("salary")).alias("salary"))
 
 
@@ -249,7 +250,7 @@ def impute_missing_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def imputation_notes(spark: SparkSession, folder: str) -> DataFrame:
     """Columns that had nulls, how many, and how they were filled."""
-    return _stages(spark, folder).notes_imputation()
+    return save_table(_stages(spark, folder).notes_imputation().coalesce(1), "imputation-notes")
 
 
 def cap_outliers_iqr(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,17 +260,19 @@ def cap_outliers_iqr(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_notes(spark: SparkSession, folder: str) -> DataFrame:
     """IQR fences and number of capped values per numeric column."""
-    return _stages(spark, folder).notes_outliers()
+    return save_table(_stages(spark, folder).notes_outliers().coalesce(1), "outlier-notes")
 
 
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, repeated rows, null cells and columns before and after cleaning."""
-    return _stages(spark, folder).summary()
+    return save_table(_stages(spark, folder).summary().coalesce(1), "cleaning-summary")
 
 
 def clean_member_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned member table, in stored order."""
-    return _stages(spark, folder).cleaned
+    """Run the whole cleaning job; return the cleaned member table, in stored order."""
+    stages = _stages(spark, folder)
+    _write_tables(stages, new_work_dir(spark, "member-cleaning"))
+    return stages.cleaned
 
 
 def clean_member_records_job(spark: SparkSession, folder: str, output_dir: str) -> dict[str, DataFrame]:
@@ -277,7 +280,11 @@ def clean_member_records_job(spark: SparkSession, folder: str, output_dir: str)
 
     Each output folder is replaced, so a rerun never leaves stale or doubled rows.
     """
-    s = _stages(spark, folder)
+    return _write_tables(_stages(spark, folder), output_dir)
+
+
+def _write_tables(s: MemberCleaning, output_dir: str) -> dict[str, DataFrame]:
+    spark = s.raw_input.sparkSession
     tables = {
         "quality_before": s.quality_before(),
         "imputation_notes": s.notes_imputation(),

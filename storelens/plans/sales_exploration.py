@@ -18,6 +18,7 @@ from storelens.functions.numbers import nan_to_null
 from storelens.operators import calendar, profiling, sales
 from storelens.operators.roles import SALES_ROLES, SEGMENTATION_ROLES, bind_roles
 from storelens.sources.tables import read_table
+from storelens.sources.workspace import save_table
 
 TABLE = "retail_orders"
 
@@ -176,8 +177,8 @@ def typed_orders(df: DataFrame) -> DataFrame:
 
 
 def ingest_retail_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of the export, typed, with a flag for parseable order dates."""
-    return typed_orders(load(spark, folder))
+    """Write the typed export; return every row, with a flag for parseable order dates."""
+    return save_table(typed_orders(load(spark, folder)), "retail-orders")
 
 
 def ingest_retail_orders_job(spark: SparkSession, folder: str, output_dir: str) -> int:

@@ -21,7 +21,7 @@ from storelens.operators.profiling import value_counts
 from storelens.operators.split import split_hash, stratified_split
 from storelens.sources.tables import read_table, spread
 from storelens.sources.text_files import parse_review_lines, select_labeled
-from storelens.sources.workspace import reliable_checkpoint
+from storelens.sources.workspace import new_work_dir, reliable_checkpoint, save_table
 
 LINES = "review_lines"
 POSTS = "review_posts"
@@ -121,7 +121,7 @@ class Corpus:
 
 def ingest_review_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per labelled review line: line number, text and sentiment."""
-    return parsed_reviews(spark, folder)
+    return save_table(parsed_reviews(spark, folder), "review-lines")
 
 
 def load_review_posts(spark: SparkSession, folder: str, text_col: str = "review_text",
@@ -307,8 +307,8 @@ class Classification:
 
 
 def classify_review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Test-set accuracy and macro precision, recall and F1 of both models."""
-    return Classification(Corpus(spark, folder)).results()
+    """Run the whole sentiment job; return test-set accuracy and macro scores of both models."""
+    return classify_review_sentiment_job(spark, folder, new_work_dir(spark, "sentiment"))["test_scores"]
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,6 +331,7 @@ def classify_review_sentiment_job(spark: SparkSession, folder: str, output_dir:
         "class_distribution": value_counts(corpus.reviews, "sentiment", "sentiment", "n"),
         "top_terms": text.top_terms(prepared.select("sentiment", tokens.alias("tokens")), "sentiment", "tokens",
                                     TOP_TERMS),
+        "test_scores": job.results(),
         "model_results": job.comparison(),
         "error_examples": job.errors(),
     }

@@ -1,14 +1,15 @@
 """A keyed table updated in numbered batches, safe to replay and resume.
 
-Each batch is written as its own partition ``batch_id=<n>`` with overwrite, so a
-batch that is written again (a replay, or a retry after a stop) replaces itself
-instead of adding rows twice. A batch counts as merged once its partition exists:
-Spark's commit protocol publishes the partition only when the write job commits.
-Reading returns, per key, the row of the highest batch that holds the key.
+Each attempt to write a batch has a folder of its own. A batch counts once its entry in the
+table's log, written last, names that folder; a half-written attempt is never read, and a
+replay takes the place of the earlier one. Reading returns, per key, the row of the highest
+batch that holds the key.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -22,33 +23,32 @@ class BatchTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH_COL}={int(batch_id)}"
-
-    def _all_rows(self) -> DataFrame | None:
+    def _log(self) -> dict[int, str]:
+        """Folder of each batch that was written to the end."""
         try:
-            return self.spark.read.parquet(self.path)
+            rows = self.spark.read.parquet(f"{self.path}/log/*").collect()  # one row per batch
         except AnalysisException:
-            return None
+            return {}
+        return {r[BATCH_COL]: r["folder"] for r in rows}
 
     def merged_batches(self) -> set[int]:
-        """Ids of the batches already written."""
-        rows = self._all_rows()
-        if rows is None:
-            return set()
-        return {r[0] for r in rows.select(BATCH_COL).distinct().collect()}
+        """Ids of the batches already written, empty ones included."""
+        return set(self._log())
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write the new rows of batch ``batch_id``, replacing an earlier attempt."""
-        rows.write.mode("overwrite").parquet(self._batch_path(batch_id))
+        folder = f"rows/{int(batch_id)}-{uuid.uuid4().hex}"
+        rows.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long")).write.parquet(f"{self.path}/{folder}")
+        entry = self.spark.range(1).select(F.lit(int(batch_id)).cast("long").alias(BATCH_COL), F.lit(folder).alias("folder"))
+        entry.write.mode("overwrite").parquet(f"{self.path}/log/{int(batch_id)}")
 
     def read(self, before_batch: int | None = None) -> DataFrame | None:
         """Latest row per key, optionally only from batches below ``before_batch``."""
-        rows = self._all_rows()
-        if rows is None:
+        folders = [f"{self.path}/{folder}" for batch, folder in sorted(self._log().items())
+                   if before_batch is None or batch < before_batch]
+        if not folders:
             return None
-        if before_batch is not None:
-            rows = rows.filter(F.col(BATCH_COL) < before_batch)
+        rows = self.spark.read.parquet(*folders)
         values = [c for c in rows.columns if c not in self.keys and c != BATCH_COL]
         latest = (rows.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")))

@@ -76,13 +76,13 @@ def parse_review_lines(lines: DataFrame, raw: str = "raw") -> DataFrame:
 def read_review_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a labelled-lines text file as ``line_no, text, sentiment``.
 
-    ``line_no`` increases with the position in the file.
+    ``line_no`` increases with the file's name and the position in it.
     """
     raw = (spark.read.text(path)
-           .select(F.col("value").alias("raw"),
-                   F.col("_metadata.file_path").alias("_file"),
-                   F.monotonically_increasing_id().alias("_pos")))
-    return parse_review_lines(raw).drop("_file").withColumnRenamed("_pos", "line_no")
+           .select(F.col("value").alias("raw"), F.col("_metadata.file_path").alias("_file"),
+                   F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_pos"))
+           .orderBy("_file", "_start", "_pos"))
+    return parse_review_lines(raw.select(F.monotonically_increasing_id().alias("line_no"), "raw"))
 
 
 def select_labeled(df: DataFrame, text_col: str, label_col: str, keep=()) -> DataFrame:

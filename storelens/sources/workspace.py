@@ -1,28 +1,24 @@
 """Where jobs keep intermediate tables, checkpoints and stream state.
 
-On a cluster this is the shared folder named by ``spark.checkpoint.dir``. Only a
-local session without that setting gets a fresh temporary folder of its own.
+This is the shared folder named by ``spark.checkpoint.dir`` or, where that is not
+set, a folder below the session's warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, configured or (local sessions only) created."""
+    """The session's checkpoint folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a shared folder for this job.")
-        configured = tempfile.mkdtemp(prefix="storelens-")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
@@ -40,3 +36,10 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def save_table(df: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
+    """Write a table, by default to a fresh work folder, and read it back. An existing one is replaced."""
+    path = path or new_work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -136,13 +136,29 @@ def test_exact_quantiles_against_numpy(spark):
     rows += [(5.0, 5.0, None)] * 300
     df = spark.createDataFrame(rows, "a double, b double, c double")
     probs = [0.25, 0.5, 0.75, 0.1, 0.999]
-    saved = statistics.CANDIDATE_LIMIT
-    try:
-        for limit in (100_000, 40, 1):
-            statistics.CANDIDATE_LIMIT = limit
-            got = statistics.exact_quantiles(df, ["a", "b", "c"], probs)
-            for idx, col in enumerate(["a", "b", "c"]):
-                vals = np.array([r[idx] for r in rows if r[idx] is not None])
-                assert np.allclose(got[col], np.quantile(vals, probs), rtol=0, atol=1e-12)
-    finally:
-        statistics.CANDIDATE_LIMIT = saved
+    got = statistics.exact_quantiles(df, ["a", "b", "c"], probs)
+    for idx, col in enumerate(["a", "b", "c"]):
+        vals = np.array([r[idx] for r in rows if r[idx] is not None])
+        assert np.allclose(got[col], np.quantile(vals, probs), rtol=0, atol=1e-12)
+
+
+@pytest.mark.parametrize("n", [100, 5000])
+def test_quantiles_of_columns_with_infinities_and_extremes(spark, n):
+    from storelens.operators import statistics
+    inf = float("inf")
+    df = spark.range(n).selectExpr("double(id) as a").union(
+        spark.createDataFrame([(inf,), (-inf,), (1.7e308,), (-1.7e308,)], "a double"))
+    assert statistics.exact_quantiles(df, ["a"], [0.0, 0.5, 1.0])["a"] == [-inf, (n - 1) / 2, inf]
+
+
+def test_dates_with_a_trailing_newline_are_no_dates(spark):
+    from storelens.functions.dates import parse_date_text
+    df = spark.createDataFrame([("2024-01-02",), ("2024-01-02\n",), ("01/02/2024\n",)], "d string")
+    assert [str(r[0]) for r in df.select(parse_date_text("d")).collect()] == ["2024-01-02", "None", "None"]
+
+
+def test_whole_job_writes_every_table_and_replaces_it(spark, small_dir, tmp_out):
+    first = mc.clean_member_records_job(spark, small_dir, tmp_out)
+    rows = {name: df.count() for name, df in first.items()}
+    again = mc.clean_member_records_job(spark, small_dir, tmp_out)
+    assert rows == {name: df.count() for name, df in again.items()} and rows["cleaned"] > 0 and rows["summary"] == 4

@@ -137,3 +137,13 @@ def test_approx_quantiles_within_band(spark, medium_dir):
             exact = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == got[cat][name]]
             assert ranks and min(abs(r - exact) for r in ranks) <= 0.01 * n + 1
+
+
+def test_wide_pivot_keeps_categories_that_differ_in_case(spark, tmp_out):
+    from storelens.operators.sales import month_by_key_wide
+    df = spark.createDataFrame([("2024-01", "Toys", 1.0), ("2024-01", "toys", 2.0), ("2024-02", "Toys", 4.0)],
+                               "m string, c string, v double")
+    month_by_key_wide(df, F.col("m"), "c", F.col("v")).write.parquet(os.path.join(tmp_out, "wide"))
+    found = spark.read.parquet(os.path.join(tmp_out, "wide")).orderBy("month")
+    assert found.columns == ["month", "Toys", "toys_2"]
+    assert [tuple(r) for r in found.collect()] == [("2024-01", 1.0, 2.0), ("2024-02", 4.0, None)]

@@ -156,3 +156,11 @@ def test_term_counts_column_and_staged_agree(spark):
     assert staged == column
     assert dict(staged[1]) == {"aa": 2, "bb": 3, "cc": 1, "bb aa": 1, "aa bb": 2, "bb cc": 1, "cc aa": 1}
     assert staged[2] == [] and staged[3] == []
+
+
+def test_naive_bayes_with_labels_that_differ_in_case(spark):
+    model = spark.createDataFrame([("Pos", "good", -0.1, -0.7), ("pos", "good", -2.0, -0.7)],
+                                  "label string, term string, log_prob double, log_prior double")
+    weights = spark.createDataFrame([(1, "good", 1.0)], "doc long, term string, weight double")
+    found = naive_bayes.predict(weights, weights.select("doc"), model, "doc")
+    assert [tuple(r) for r in found.collect()] == [(1, "Pos")]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators.statistics import select_by_type
 from storelens.sources.batch_table import BatchTable
+from storelens.sources.text_files import read_review_lines
 from storelens.sources.tables import read_table_in_order, spread
 from storelens.sources.text_files import MISSING_TOKENS, read_csv, read_labeled, write_csv
 
@@ -68,3 +69,23 @@ def test_batch_table_latest_row_per_key(spark, tmp_out):
     assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "c")]
     assert sorted(tuple(r) for r in t.read(before_batch=1).collect()) == [(1, "a"), (2, "b")]
     assert t.read().filter(F.col("k") == 2).count() == 1
+
+
+def test_batch_table_ignores_half_written_batches_and_records_empty_ones(spark, tmp_out):
+    path = os.path.join(tmp_out, "bt")
+    t = BatchTable(spark, path, ["k"])
+    rows = spark.createDataFrame([(1, "a")], "k long, v string")
+    t.write_batch(rows, 0)
+    rows.selectExpr("k + 1 as k", "v", "1L as batch_id").write.parquet(f"{path}/rows/1-stopped")  # no log entry
+    t.write_batch(rows.limit(0), 2)
+    assert t.merged_batches() == {0, 2}
+    assert [tuple(r) for r in t.read().collect()] == [(1, "a")]
+
+
+def test_line_numbers_follow_file_order(spark, tmp_out):
+    # made-up reviews; the second file is the larger one
+    for name, n in (("a.txt", 2), ("b.txt", 500)):
+        with open(os.path.join(tmp_out, name), "w") as file:
+            file.writelines(f"__label__2 {name} {i}\n" for i in range(n))
+    found = [r["text"] for r in read_review_lines(spark, tmp_out).orderBy("line_no").collect()]
+    assert found == [f"a.txt {i}" for i in range(2)] + [f"b.txt {i}" for i in range(500)]
