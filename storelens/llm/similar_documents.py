@@ -9,15 +9,17 @@ cost is least. The steps:
 2. Prefixes in the order of the hashes drop documents that share too few shingles with any other.
 3. For the rest, prefixes run from rare to frequent shingles, so that common passages come last.
 4. Documents are compared with one random holder per shared shingle, which joins most groups of
-   near copies. Then every remaining pair that shares enough prefix shingles and does not lie in
-   one group yet is compared. No pair that could still join two groups is left out.
+   near copies. Then documents are compared with every other group that has enough of their prefix
+   shingles. No pair that could still join two groups is left out.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,10 @@ from storelens.sources.tables import read_table
 
 PERCENT = 75  # least intersection size as a percentage of the union
 _FILTER_SHARE = 20  # the first filter asks for one match more per so many shingles
+_SMALL_GROUP = 8  # members of a group that are compared pair by pair; larger groups are compared in one go
+_GROUP_PART = 2_048  # documents of a large group that one task holds
+_CHUNK_SHINGLES = 2_000_000  # prefix shingles that a task gathers before it sends them on
+_NO_DOCUMENT = -(1 << 63)
 _HUB_TOKENS = 8  # shingles of a document whose holders it is compared with first
 _COMPARE_COST = 0.05  # cost of comparing one shingle of a candidate, relative to finding one match
 
@@ -43,26 +49,22 @@ def _filter_matches(n: int) -> int:
     return 1 + n // _FILTER_SHARE
 
 
-def shingle_profiles(docs: DataFrame) -> DataFrame:
-    """Per document: number of shingles, fingerprint of the set, and the prefix in hash order.
+def _encoded(texts: pa.Array) -> list[bytes | None]:
+    return [t.encode() if t else None for t in texts.to_pylist()]
 
-    The fingerprint is null for a document without words.
-    """
+
+def shingle_profiles(docs: DataFrame) -> DataFrame:
+    """Per document: number of shingles, and a fingerprint of the set (null for one without words)."""
     def make():
         hasher = ShingleHasher()
 
         def compute(texts):
-            sets = hasher.distinct([t.encode() if t else None for t in texts.to_pylist()])
-            counts = [len(s) for s in sets]
-            marks = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            prefixes = [(s[:n - _required(n) + _filter_matches(n)] >> np.uint64(16)).astype(np.int64) if n else
-                        np.empty(0, np.int64) for s, n in zip(sets, counts)]
-            ends = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
-            return [counts, marks, pa.ListArray.from_arrays(ends, np.concatenate(prefixes) if prefixes else [])]
+            sets = hasher.distinct(_encoded(texts))
+            return [[len(s) for s in sets],
+                    [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]]
         return compute
 
-    fields = [T.StructField("n_shingles", T.LongType()), T.StructField("fingerprint", T.BinaryType()),
-              T.StructField("prefix", T.ArrayType(T.LongType()))]
+    fields = [T.StructField("n_shingles", T.LongType()), T.StructField("fingerprint", T.BinaryType())]
     return with_computed_columns(docs.select("doc_id", "text"), ["text"], fields, make).drop("text")
 
 
@@ -71,7 +73,7 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
         hasher = ShingleHasher()
 
         def compute(texts):
-            sets = hasher.distinct([t.encode() if t else None for t in texts.to_pylist()])
+            sets = hasher.distinct(_encoded(texts))
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             return [[len(s) for s in sets],
                     pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64) if sets else [])]
@@ -81,14 +83,79 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     return with_computed_columns(docs, ["text"], fields, make).select("doc_id", "n", "tokens")
 
 
-def _possible_partners(profiles: DataFrame) -> DataFrame:
+def _prefix_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows ``token``, ``doc_id``, ``n`` from documents.
+
+    A shingle that only one document of a chunk has in its prefix gives a row with n = 0. One that
+    several have gives a single row without document, so that frequent shingles stay few rows; how
+    many of these a document has is told by a row of its own, with a negative token.
+    """
+    hasher = ShingleHasher()
+    tokens: list[np.ndarray] = []
+    owners: list[np.ndarray] = []
+
+    def chunk() -> pa.RecordBatch:
+        token, doc = np.concatenate(tokens), np.concatenate(owners)
+        tokens.clear()
+        owners.clear()
+        order = np.argsort(token, kind="stable")
+        token, doc = token[order], doc[order]
+        first = np.ones(len(token), dtype=bool)
+        np.not_equal(token[1:], token[:-1], out=first[1:])
+        alone = first & np.append(first[1:], True)
+        several = first & ~alone
+        known, n = np.unique(doc[~alone], return_counts=True)
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate([token[alone], token[several], -1 - np.arange(len(known))])),
+            pa.array(np.concatenate([doc[alone], np.zeros(several.sum(), np.int64), known]),
+                     mask=np.repeat([False, True, False], [alone.sum(), several.sum(), len(known)])),
+            pa.array(np.concatenate([np.zeros(alone.sum() + several.sum(), np.int64), n]))], names=["token", "doc_id", "n"])
+
+    for batch in batches:
+        for doc, found in zip(batch.column(0).to_pylist(), hasher.distinct(_encoded(batch.column(1)))):
+            n = len(found)
+            if n:
+                # 48 bits are enough for a first filter and shuffle better
+                tokens.append((found[:n - _required(n) + _filter_matches(n)] >> np.uint64(16)).astype(np.int64))
+                owners.append(np.full(len(tokens[-1]), doc, dtype=np.int64))
+        if sum(map(len, tokens)) > _CHUNK_SHINGLES:
+            yield chunk()
+    if tokens:
+        yield chunk()
+
+
+def _count_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by token: ``doc_id`` and ``n``, its shingles that stand in more than one row."""
+    token, doc = np.empty(0, np.int64), np.empty(0, np.int64)
+    before = None  # the token ahead of the rows at hand
+
+    def count(last: bool) -> pa.RecordBatch:
+        same = token[1:] == token[:-1]
+        matched = np.concatenate([[token[0] == before], same]) | np.append(same, False)
+        ready = slice(None) if last else slice(0, -1)  # the last row may match the next batch
+        found, n = np.unique(doc[ready][matched[ready] & (doc[ready] != _NO_DOCUMENT)], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["doc_id", "n"])
+
+    for batch in batches:
+        new, owner, n = (batch.column(i).fill_null(_NO_DOCUMENT).to_numpy() for i in range(3))
+        told = n > 0
+        yield pa.RecordBatch.from_arrays([pa.array(owner[told]), pa.array(n[told])], names=["doc_id", "n"])
+        token, doc = np.concatenate([token, new[~told]]), np.concatenate([doc, owner[~told]])
+        if len(token) > 1:
+            yield count(last=False)
+            before, token, doc = token[-2], token[-1:], doc[-1:]
+    if len(token):
+        yield count(last=True)
+
+
+def _possible_partners(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Ids of documents whose prefix holds enough shingles that occur in another prefix."""
-    postings = profiles.select("doc_id", "n_shingles", F.explode("prefix").alias("token"))
-    shared = postings.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
+    rows = docs.mapInArrow(_prefix_shingles, "token long, doc_id long, n long")
+    matches = (rows.repartition("token").sortWithinPartitions("token").mapInArrow(_count_matches, "doc_id long, n long")
+               .groupBy("doc_id").agg(F.sum("n").alias("matches")))
     # a partner has at least 75 % as many shingles, and both must reach the smaller demand
     needed = 1 + F.floor(F.ceil(F.col("n_shingles") * PERCENT / 100) / _FILTER_SHARE)
-    return (postings.join(shared, "token", "left_semi").groupBy("doc_id", "n_shingles").count()
-            .where(F.col("count") >= needed).select("doc_id"))
+    return profiles.join(matches, "doc_id").where(F.col("matches") >= needed).select("doc_id")
 
 
 def _adaptive_prefixes(sets: DataFrame) -> DataFrame:
@@ -157,24 +224,57 @@ def _hub_pairs(postings: DataFrame, seed: int) -> DataFrame:
             .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b")).distinct())
 
 
-def _remaining_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs from different groups that share as many prefix shingles as the laxer one demands.
+def _remaining_links(postings: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between documents of different groups, enough to join all groups that belong together.
 
-    Per shingle, only holders outside its commonest group look for partners.
+    A document outside a shingle's commonest group is compared with each other group as a whole.
+    It needs one similar member there, and enough prefix shingles that any member has.
     """
-    grouped = postings.join(groups, postings["doc_id"] == groups["node"], "left").select(
-        "token", "doc_id", "n", "matches", F.coalesce("component", "doc_id").alias("g"))
-    main = (grouped.groupBy("token", "g").count().groupBy("token")
-            .agg(F.max_by("g", F.struct("count", "g")).alias("main"), F.count("*").alias("groups"))
-            .where("groups > 1").select("token", "main"))
-    mixed = store(grouped.join(main, "token"), "mixed-postings")
-    seeking = mixed.where("g <> main").select("token", F.col("doc_id").alias("x"), F.col("n").alias("nx"),
-                                              F.col("matches").alias("mx"), F.col("g").alias("gx"))
-    met = mixed.join(seeking, "token").where(
-        (F.col("g") != F.col("gx")) & _sizes_fit("n", "nx") & ((F.col("g") == F.col("main")) | (F.col("doc_id") > F.col("x"))))
-    return (met.groupBy(F.greatest("doc_id", "x").alias("a"), F.least("doc_id", "x").alias("b"))
-            .agg(F.count("*").alias("hits"), F.min(F.least("matches", "mx")).alias("needed"))
-            .where("hits >= needed").select("a", "b"))
+    members = (sets.select("doc_id", "n").join(groups, F.col("doc_id") == F.col("node"), "left")
+               .select("doc_id", F.coalesce("component", "doc_id").alias("g")))
+    grouped = postings.join(members, "doc_id")
+    held = store(grouped.groupBy("token", "g").agg(F.count("*").alias("holders"), F.min("n").alias("least"),
+                                                   F.max("n").alias("most"), F.min("matches").alias("laxest")), "group-shingles")
+    main = held.groupBy("token").agg(F.max_by("g", F.struct("holders", "g")).alias("main"), F.count("*").alias("groups")) \
+        .where("groups > 1").select("token", "main")
+    seeking = grouped.join(main, "token").where("g <> main").select(
+        "token", "main", F.col("doc_id").alias("x"), F.col("n").alias("nx"), F.col("matches").alias("mx"), F.col("g").alias("gx"))
+    # of two groups that are both not the main one, the later looks for the earlier
+    met = held.join(seeking, "token").where(
+        "(g = main or g < gx)" f" and most * 100 >= nx * {PERCENT} and nx * 100 >= least * {PERCENT}")
+    wanted = store(met.groupBy("x", "g").agg(F.count("*").alias("hits"), F.min(F.least("laxest", "mx")).alias("needed"))
+                   .where("hits >= needed").select("x", "g"), "group-candidates")
+
+    sizes = members.groupBy("g").agg(F.count("*").alias("size"))
+    few = wanted.join(sizes.where(F.col("size") <= _SMALL_GROUP), "g").join(members, "g")
+    links = _similar(few.select(F.col("x").alias("a"), F.col("doc_id").alias("b")), sets)
+    large = sizes.where(F.col("size") > _SMALL_GROUP).select("g", F.ceil(F.col("size") / _GROUP_PART).alias("parts"))
+    held_sets = members.join(large, "g").join(sets, "doc_id").select(
+        F.col("g").alias("of"), F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("of_part"), "doc_id", "tokens")
+    asked = wanted.join(large, "g").join(sets, F.col("x") == F.col("doc_id")).select(
+        "g", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "x",
+        F.col("tokens").alias("tokens_x"))
+    return links.union(asked.groupBy("g", "part").cogroup(held_sets.groupBy("of", "of_part")).applyInPandas(
+        _link_to_group, "a long, b long"))
+
+
+def _link_to_group(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+    """One similar member, if any, for each document ``x``."""
+    found = []
+    if len(asked) and len(held):
+        sizes = held["tokens"].map(len).to_numpy()
+        tokens, owners = np.concatenate(held["tokens"].to_list()), np.repeat(np.arange(len(held)), sizes)
+        order = np.argsort(tokens, kind="stable")
+        tokens, owners = tokens[order], owners[order]
+        for x, own in zip(asked["x"], asked["tokens_x"]):
+            low, high = np.searchsorted(tokens, own, "left"), np.searchsorted(tokens, own, "right")
+            shared = np.zeros(len(held), dtype=np.int64)
+            for i, j in zip(low[high > low], high[high > low]):
+                shared[owners[i:j]] += 1  # a document holds a shingle once
+            similar = np.flatnonzero(100 * shared >= PERCENT * (sizes + len(own) - shared))
+            if len(similar):
+                found.append((x, held["doc_id"].iloc[similar[0]]))
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -187,13 +287,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     profiles = store(shingle_profiles(docs), "shingle-profiles")
     first = profiles.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    partners = _possible_partners(profiles).join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
+    partners = _possible_partners(docs, profiles).join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
     sets = store(_shingle_sets(docs.join(store(partners, "partners"), "doc_id", "left_semi")), "shingle-sets")
     postings = store(_adaptive_prefixes(sets), "prefixes")
 
     links = store(_similar(_hub_pairs(postings, 1).union(_hub_pairs(postings, 2)).distinct(), sets), "hub-links")
     groups = connected_components(links)
-    rest = store(_similar(_remaining_pairs(postings, groups), sets), "other-links")
+    rest = store(_remaining_links(postings, groups, sets), "other-links")
     groups = connected_components(links.union(rest))
 
     classes = first.join(groups, F.col("first_id") == F.col("node"), "left").select(
