@@ -29,7 +29,7 @@ from storelens.sources.tables import read_table
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_WORDS = 600_000  # encoded words remembered per worker; when full, it starts afresh
+_CACHED_WORDS = 400_000  # encoded words remembered per worker; when full, it starts afresh
 _SPACE_RUN = re.compile(r"\s\s").search
 
 
@@ -93,7 +93,7 @@ class ByteBpe(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        if len(self.compatible) >= 4 * _CACHED_WORDS:
+        if len(self.compatible) >= _CACHED_WORDS:
             self.compatible.clear()
         found = self._encode_span(" " + word)
         if len(word) <= 64:
