@@ -31,7 +31,8 @@ END_OF_DOCUMENT = 1
 BLOCK_TOKENS = 1 << 19  # a block ends with the document that reaches this size
 MAX_LANES = 1024
 CHECKPOINT_STEPS = 256
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 500_000
+_TEXT_CHARS = 1 << 21  # characters split into words at a time, unless one text alone is longer
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 
@@ -59,6 +60,17 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Packed ids of each whole text, with the end-of-document id."""
+        out: list[bytes] = []
+        start = size = 0
+        for i, text in enumerate(texts):
+            size += len(text or "")
+            if size >= _TEXT_CHARS or i == len(texts) - 1:
+                out += self._encode(texts[start:i + 1])
+                start, size = i + 1, 0
+        return out
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         words = [(t or "").encode("utf-8").split() for t in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known = {}
@@ -138,7 +150,7 @@ class FrequencyTable:
         shares = np.maximum(1, np.floor(found / max(found.sum(), 1) * slots)).astype(np.int64)
         order = np.argsort(-shares, kind="stable")
         excess, at = int(shares.sum()) - slots, 0
-        while excess:  # rounding leaves or takes too much: settle it on the most frequent ids
+        while excess and len(order):  # rounding leaves or takes too much: settle it on the most frequent ids
             i = order[at % len(order)]
             change = min(excess, int(shares[i]) // 2) if excess > 0 else excess
             shares[i] -= change
