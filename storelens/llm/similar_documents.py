@@ -6,8 +6,11 @@ prefix therefore demands more matches, and each document gets the length at whic
 cost is least. The steps:
 
 1. Copies (equal shingle sets) count as one document.
-2. Prefixes in the order of the hashes drop documents that share too few shingles with any other.
-3. For the rest, prefixes run from rare to frequent shingles, so that common passages come last.
+2. Prefixes in order of estimated frequency drop documents that share too few shingles with any other.
+   The estimates come from a table of counters of fixed size; two shingles that share one only make
+   the order less apt.
+3. For the rest, prefixes run from rare to frequent shingles by exact counts, so that common passages
+   come last.
 4. Documents are compared with one random holder per shared shingle, which joins most groups of
    near copies. Then documents are compared with every other group that has enough of their prefix
    shingles. No pair that could still join two groups is left out.
@@ -32,6 +35,7 @@ from storelens.sources.tables import read_table
 
 PERCENT = 75  # least intersection size as a percentage of the union
 _FILTER_SHARE = 20  # the first filter asks for one match more per so many shingles
+_COUNTERS = 1 << 18  # shared by all shingles when their frequency is estimated
 _SMALL_GROUP = 8  # members of a group that are compared pair by pair; larger groups are compared in one go
 _GROUP_PART = 2_048  # documents of a large group that one task holds
 _CHUNK_SHINGLES = 2_000_000  # prefix shingles that a task gathers before it sends them on
@@ -83,7 +87,31 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     return with_computed_columns(docs, ["text"], fields, make).select("doc_id", "n", "tokens")
 
 
-def _prefix_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows ``counter``, ``n`` from texts."""
+    hasher = ShingleHasher()
+    total = np.zeros(_COUNTERS, dtype=np.int64)
+    for batch in batches:
+        for found in hasher.distinct(_encoded(batch.column(0))):
+            np.add.at(total, _counter(found), 1)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(_COUNTERS - 1)).astype(np.int64)
+
+
+def _frequency_levels(docs: DataFrame) -> np.ndarray:
+    """Estimated frequency of the shingles of each counter, on a logarithmic scale."""
+    counts = (docs.select("text").mapInArrow(_count_shingles, "counter long, n long")
+              .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
+    levels = np.zeros(_COUNTERS, dtype=np.uint16)
+    levels[counts["counter"].to_numpy()] = 1_000 * np.log2(counts["n"].to_numpy() + 1.0)
+    return levels
+
+
+def _prefix_shingles(levels: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows ``token``, ``doc_id``, ``n`` from documents.
 
     A shingle that only one document of a chunk has in its prefix gives a row with n = 0. One that
@@ -115,8 +143,9 @@ def _prefix_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for doc, found in zip(batch.column(0).to_pylist(), hasher.distinct(_encoded(batch.column(1)))):
             n = len(found)
             if n:
+                order = np.argsort(levels[_counter(found)], kind="stable")  # ties stay in order of the hashes
                 # 48 bits are enough for a first filter and shuffle better
-                tokens.append((found[:n - _required(n) + _filter_matches(n)] >> np.uint64(16)).astype(np.int64))
+                tokens.append((found[order[:n - _required(n) + _filter_matches(n)]] >> np.uint64(16)).astype(np.int64))
                 owners.append(np.full(len(tokens[-1]), doc, dtype=np.int64))
         if sum(map(len, tokens)) > _CHUNK_SHINGLES:
             yield chunk()
@@ -150,7 +179,8 @@ def _count_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _possible_partners(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Ids of documents whose prefix holds enough shingles that occur in another prefix."""
-    rows = docs.mapInArrow(_prefix_shingles, "token long, doc_id long, n long")
+    levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs))
+    rows = docs.mapInArrow(lambda batches: _prefix_shingles(levels.value, batches), "token long, doc_id long, n long")
     matches = (rows.repartition("token").sortWithinPartitions("token").mapInArrow(_count_matches, "doc_id long, n long")
                .groupBy("doc_id").agg(F.sum("n").alias("matches")))
     # a partner has at least 75 % as many shingles, and both must reach the smaller demand
