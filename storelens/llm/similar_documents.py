@@ -12,8 +12,9 @@ cost is least. The steps:
 3. For the rest, prefixes run from rare to frequent shingles by exact counts, so that common passages
    come last.
 4. Documents are compared with one random holder per shared shingle, which joins most groups of
-   near copies. Then documents are compared with every other group that has enough of their prefix
-   shingles. No pair that could still join two groups is left out.
+   near copies. Then documents are compared with the commonest group of each of their shingles, and
+   last with every other group that has enough of their prefix shingles. No pair that could still
+   join two groups is left out.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from storelens.llm.shingles import ShingleHasher
 from storelens.sources.tables import read_table
 
 PERCENT = 75  # least intersection size as a percentage of the union
-_FILTER_SHARE = 20  # the first filter asks for one match more per so many shingles
+_FILTER_SHARE = 8  # the first filter asks for one match more per so many shingles
 _COUNTERS = 1 << 18  # shared by all shingles when their frequency is estimated
 _SMALL_GROUP = 8  # members of a group that are compared pair by pair; larger groups are compared in one go
 _GROUP_PART = 2_048  # documents of a large group that one task holds
@@ -254,9 +255,12 @@ def _hub_pairs(postings: DataFrame, seed: int) -> DataFrame:
             .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b")).distinct())
 
 
-def _remaining_links(postings: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _group_links(postings: DataFrame, groups: DataFrame, sets: DataFrame, commonest_only: bool) -> DataFrame:
     """Links between documents of different groups, enough to join all groups that belong together.
 
+    With ``commonest_only``, a shingle leads only to its commonest group. That takes work in
+    proportion to the documents, and leaves fewer groups to compare with each other afterwards.
+
     A document outside a shingle's commonest group is compared with each other group as a whole.
     It needs one similar member there, and enough prefix shingles that any member has.
     """
@@ -270,8 +274,9 @@ def _remaining_links(postings: DataFrame, groups: DataFrame, sets: DataFrame) ->
     seeking = grouped.join(main, "token").where("g <> main").select(
         "token", "main", F.col("doc_id").alias("x"), F.col("n").alias("nx"), F.col("matches").alias("mx"), F.col("g").alias("gx"))
     # of two groups that are both not the main one, the later looks for the earlier
+    sought = "g = main" if commonest_only else "(g = main or g < gx)"
     met = held.join(seeking, "token").where(
-        "(g = main or g < gx)" f" and most * 100 >= nx * {PERCENT} and nx * 100 >= least * {PERCENT}")
+        f"{sought} and most * 100 >= nx * {PERCENT} and nx * 100 >= least * {PERCENT}")
     wanted = store(met.groupBy("x", "g").agg(F.count("*").alias("hits"), F.min(F.least("laxest", "mx")).alias("needed"))
                    .where("hits >= needed").select("x", "g"), "group-candidates")
 
@@ -323,8 +328,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     links = store(_similar(_hub_pairs(postings, 1).union(_hub_pairs(postings, 2)).distinct(), sets), "hub-links")
     groups = connected_components(links)
-    rest = store(_remaining_links(postings, groups, sets), "other-links")
-    groups = connected_components(links.union(rest))
+    for commonest_only in (True, False):
+        links = links.union(store(_group_links(postings, groups, sets, commonest_only), "group-links"))
+        groups = connected_components(links)
 
     classes = first.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id"))
