@@ -49,22 +49,30 @@ class ClassifierChain:
         return earlier
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 300) -> np.ndarray:
-    """Weights, then bias, of an L2-penalised logistic regression, by accelerated gradient descent."""
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
+
+
+def _fit_logistic(x: np.ndarray, y: np.ndarray, seen: np.ndarray, penalty: float = 1.0, steps: int = 300) -> np.ndarray:
+    """Weights, then bias, of L2-penalised logistic regressions, by accelerated gradient descent.
+
+    Fits one model per column of ``seen``, which holds 1 for the rows that the model learns from
+    and 0 for others. All models share each pass over ``x``.
+    """
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    ridge = np.full(x.shape[1], penalty)
+    ridge = np.full((x.shape[1], 1), penalty, x.dtype)
     ridge[-1] = 0.0
-    vector = np.ones(x.shape[1])
-    for _ in range(20):  # largest eigenvalue: bounds the step
+    vector = np.ones(x.shape[1], x.dtype)
+    for _ in range(20):  # largest eigenvalue: bounds the step, also for any part of the rows
         vector = x.T @ (x @ vector)
         size = np.linalg.norm(vector)
         vector /= max(size, 1e-12)
-    rate = 1 / (0.25 * 1.05 * size + penalty)
-    w = ahead = np.zeros(x.shape[1])
+    rate = x.dtype.type(1 / (0.25 * 1.05 * size + penalty))
+    y, seen = y[:, None].astype(x.dtype), seen.astype(x.dtype)
+    w = ahead = np.zeros((x.shape[1], seen.shape[1]), x.dtype)
     for step in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
-        new = ahead - rate * (x.T @ (p - y) + ridge * ahead)
-        ahead, w = new + step / (step + 3) * (new - w), new
+        new = ahead - rate * (x.T @ (seen * (_sigmoid(x @ ahead) - y)) + ridge * ahead)
+        ahead, w = new + x.dtype.type(step / (step + 3)) * (new - w), new
     return w
 
 
@@ -73,21 +81,20 @@ def fit_chain(terms: list[str], present: list[list[int]], labels: dict[str, np.n
 
     ``present`` lists the terms (by position) that each row's text holds.
     """
-    x = np.zeros((len(present), len(terms)), dtype=np.float64)
+    x = np.zeros((len(present), len(terms)), dtype=np.float32)  # halves the time of a fit
     for row, found in enumerate(present):
         x[row, found] = 1.0
     fold = np.arange(len(x)) % FOLDS
-    earlier = np.empty((len(x), 0))
+    seen = np.column_stack([np.ones(len(x)), *(fold != k for k in range(FOLDS))])
+    earlier = np.empty((len(x), 0), dtype=x.dtype)
     links = []
     for category, y in labels.items():
         features = np.hstack([x, earlier])
-        weights = _fit_logistic(features, y)
+        fitted = _fit_logistic(features, y, seen)
+        weights = fitted[:, 0]
         links.append((category, float(weights[-1]), weights[:len(terms)], weights[len(terms):-1]))
-        unseen = np.zeros(len(x))
-        for k in range(FOLDS):
-            w = _fit_logistic(features[fold != k], y[fold != k])
-            unseen[fold == k] = 1 / (1 + np.exp(-np.clip(features[fold == k] @ w[:-1] + w[-1], -30, 30)))
-        earlier = np.hstack([earlier, unseen[:, None]])
+        unseen = _sigmoid(features @ fitted[:-1, 1:] + fitted[-1, 1:])[np.arange(len(x)), fold]
+        earlier = np.hstack([earlier, unseen[:, None].astype(x.dtype)])
     return ClassifierChain({t: i for i, t in enumerate(terms)}, links)
 
 
