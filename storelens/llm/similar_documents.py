@@ -261,27 +261,33 @@ def _group_links(postings: DataFrame, groups: DataFrame, sets: DataFrame, common
     With ``commonest_only``, a shingle leads only to its commonest group. That takes work in
     proportion to the documents, and leaves fewer groups to compare with each other afterwards.
 
-    A document outside a shingle's commonest group is compared with each other group as a whole.
-    It needs one similar member there, and enough prefix shingles that any member has.
+    Otherwise, of each two groups the documents of the smaller look for the larger, whatever shingle
+    they share, so that all their shared prefix shingles count towards one demand.
+
+    A document is compared with a group as a whole. It needs one similar member there, and enough
+    prefix shingles that any member has.
     """
     members = (sets.select("doc_id", "n").join(groups, F.col("doc_id") == F.col("node"), "left")
                .select("doc_id", F.coalesce("component", "doc_id").alias("g")))
+    sizes = members.groupBy("g").agg(F.count("*").alias("size"))
+    members = members.join(sizes, "g")
     grouped = postings.join(members, "doc_id")
-    held = store(grouped.groupBy("token", "g").agg(F.count("*").alias("holders"), F.min("n").alias("least"),
-                                                   F.max("n").alias("most"), F.min("matches").alias("laxest")), "group-shingles")
-    main = held.groupBy("token").agg(F.max_by("g", F.struct("holders", "g")).alias("main"), F.count("*").alias("groups")) \
+    held = store(grouped.groupBy("token", "g").agg(F.count("*").alias("holders"), F.max("size").alias("size"),
+                                                   F.min("n").alias("least"), F.max("n").alias("most"),
+                                                   F.min("matches").alias("laxest")), "group-shingles")
+    rank = F.struct("holders" if commonest_only else "size", "g")
+    main = held.groupBy("token").agg(F.max_by("g", rank).alias("main"), F.count("*").alias("groups")) \
         .where("groups > 1").select("token", "main")
     seeking = grouped.join(main, "token").where("g <> main").select(
-        "token", "main", F.col("doc_id").alias("x"), F.col("n").alias("nx"), F.col("matches").alias("mx"), F.col("g").alias("gx"))
-    # of two groups that are both not the main one, the later looks for the earlier
-    sought = "g = main" if commonest_only else "(g = main or g < gx)"
+        "token", "main", F.col("doc_id").alias("x"), F.col("n").alias("nx"), F.col("matches").alias("mx"), F.col("g").alias("gx"),
+        F.col("size").alias("size_x"))
+    sought = "g = main" if commonest_only else "(size > size_x or size = size_x and g > gx)"
     met = held.join(seeking, "token").where(
         f"{sought} and most * 100 >= nx * {PERCENT} and nx * 100 >= least * {PERCENT}")
     wanted = store(met.groupBy("x", "g").agg(F.count("*").alias("hits"), F.min(F.least("laxest", "mx")).alias("needed"))
                    .where("hits >= needed").select("x", "g"), "group-candidates")
 
-    sizes = members.groupBy("g").agg(F.count("*").alias("size"))
-    few = wanted.join(sizes.where(F.col("size") <= _SMALL_GROUP), "g").join(members, "g")
+    few = wanted.join(members.where(F.col("size") <= _SMALL_GROUP), "g")
     links = _similar(few.select(F.col("x").alias("a"), F.col("doc_id").alias("b")), sets)
     large = sizes.where(F.col("size") > _SMALL_GROUP).select("g", F.ceil(F.col("size") / _GROUP_PART).alias("parts"))
     held_sets = members.join(large, "g").join(sets, "doc_id").select(

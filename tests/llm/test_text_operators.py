@@ -81,6 +81,12 @@ def test_similar_groups_equal_brute_force(spark):
             for _ in range(random.randint(0, 4)):
                 copy[random.randrange(len(copy))] = f"edit{random.random()}"
             texts.append(" ".join(copy))
+    for base in range(6):  # long texts and their first 77.5 %, similar throughout
+        words = [f"long{base}x{i}" for i in range(1004)]
+        for size in [1004] * 10 + [779] * 10:
+            copy = words[:size]
+            copy[random.randrange(size)] = f"edit{random.random()}"
+            texts.append(" ".join(copy))
     sets = shingles.ShingleHasher().distinct([t.encode() if t else None for t in texts])
     group = list(range(len(texts)))
     for i in range(len(texts)):
