@@ -27,8 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_languageless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language: those that are null or hold no letter go."""
+    """Documents whose text has a language: those that are null or hold no letter go.
+
+    Without labelled texts no language is known, but texts with letters still stay.
+    """
     model = learn_languages(docs.where(~is_held_out("doc_id")))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return predict_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 

@@ -17,7 +17,7 @@ from storelens.sources.tables import read_table
 
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 48  # labelled texts read per language, in the order of a hash of their id
-SAMPLE_TEXT_CHARS = 8_000  # longer texts are not used for learning
+SAMPLE_TEXT_CHARS = 8_000  # of longer texts, so many characters from the middle are learned
 SAMPLE_CHARS = 40_000  # characters learned per language
 PIECE_CHARS = 512  # texts are parsed in pieces of this length, side by side
 _BATCH_PIECES = 8_192
@@ -166,10 +166,11 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
     Rows without text or language are ignored. Reruns draw the same sample.
     """
-    usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()
-                            & F.length("text").between(1, SAMPLE_TEXT_CHARS))
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    start = F.greatest(F.floor((F.length("text") - SAMPLE_TEXT_CHARS) / 2), F.lit(0)).cast("int") + 1
+    excerpt = F.substring("text", start, F.lit(SAMPLE_TEXT_CHARS))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = (usable.select("doc_id", "lang", F.row_number().over(order).alias("place"), "text")
+    rows = (usable.select("doc_id", "lang", F.row_number().over(order).alias("place"), excerpt.alias("text"))
             .where(F.col("place") <= SAMPLE_TEXTS).orderBy("lang", "place").collect())
     samples: dict[str, list[str]] = {}
     for row in rows:

@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from storelens.llm import (byte_bpe, language_id, mixing, page_text, shingles, similar_documents, token_files, toxicity,
                            url_filter)
 
@@ -163,6 +164,19 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_languages_of_long_documents_only_are_learned(spark):
+    rows = [(i, text * 2_000, lang) for i in range(8) for text, lang in [("katomi renso ", "xx"), ("schung verein ", "yy")]]
+    docs = spark.createDataFrame([*rows, (20, "a verein", None)], "doc_id long, text string, lang string")
+    found = language_id.predict_languages(docs, language_id.learn_languages(docs)).collect()
+    assert [r["lang_pred"] for r in found] == ["xx", "yy"] * 8 + ["yy"]
+
+
+def test_texts_with_letters_stay_when_no_language_is_labelled(spark):
+    rows = [(1, "katomi", None), (2, "12 :-)", None), (3, None, None), (4, "12 \u00e9", None), (5, "", None), (6, "\u65e5\u672c", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_languageless(spark, docs, "").collect()) == [1, 4, 6]
+
+
 def test_cross_parsing_counts_longest_matches():
     model = language_id.LanguageModel({"a": "abcabd", "b": "xyz"})
     parser = language_id.CrossParser(model)
