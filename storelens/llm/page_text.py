@@ -23,10 +23,16 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[
                   r"""<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
-_UNWANTED_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
-    r"header|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|"
-    r"sponsor|sponsored|subscribe|toolbar|widget|complementary|contentinfo|search)(?![a-z])", re.I)
+_NAME_PART = re.compile(r"[^\W\d_]+")
+_REPLIES = set("comment comments disqus related".split())
+_UNWANTED_NAMES = _REPLIES | set(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies footer header menu "
+    "modal nav navbar navigation newsletter notice notices popup promo share sharing sidebar social sponsor sponsored "
+    "subscribe toolbar widget complementary contentinfo search".split())
+# may stand beside an unwanted word, as in "site-header"; any other word, as in "has-sidebar", gives the name another meaning
+_NEUTRAL_NAMES = set(
+    "area bar block bottom box button buttons container form global inner item items left link links list main message page "
+    "post posts primary right secondary section site slot sticky text top unit wrap wrapper".split())
 
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 _UNWANTED = _RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg",
@@ -40,18 +46,30 @@ _KEPT_WHOLE = {"article", "main"}
 
 
 class _Block:
-    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "names")
 
     def __init__(self, tag: str, parent: "_Block | None") -> None:
         self.tag, self.parent, self.children = tag, parent, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
+        self.names: set[str] = set()  # unwanted words in its class, id or role
         if parent:
             parent.children.append(self)
 
 
+def _unwanted_names(attributes: str) -> set[str]:
+    """Unwanted words that make up a whole class, id or role."""
+    found: set[str] = set()
+    for value in _NAMES.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            parts = set(_NAME_PART.findall(name))
+            if parts <= _UNWANTED_NAMES | _NEUTRAL_NAMES:
+                found |= parts & _UNWANTED_NAMES
+    return found
+
+
 def _read(page: str) -> tuple[list[_Block], list[tuple[_Block, str]]]:
-    """Blocks in page order, without unwanted ones, and the pieces of text with their block."""
+    """Blocks in page order, without unwanted tags, and the pieces of text with their block."""
     root = _Block("body", None)
     blocks, texts = [root], []
     stack: list[tuple[str, _Block | None]] = [("", root)]  # open elements; None: unwanted
@@ -76,7 +94,7 @@ def _read(page: str) -> tuple[list[_Block], list[tuple[_Block, str]]]:
         nonlocal links
         while len(stack) > depth:
             tag, block = stack[-1]
-            if tag not in _INLINE:
+            if tag not in _INLINE or block is not stack[-2][1]:
                 flush()
             links -= tag == "a"
             stack.pop()
@@ -122,12 +140,14 @@ def _read(page: str) -> tuple[list[_Block], list[tuple[_Block, str]]]:
             if block is not None and tag == "br":
                 piece.append(" ")
             continue
-        if block is not None and (tag in _UNWANTED or attributes and tag not in _KEPT_WHOLE and (
-                _HIDDEN.search(attributes) or any(_UNWANTED_NAME.search(n) for n in _NAMES.findall(attributes)))):
+        named = _unwanted_names(attributes) if block is not None and attributes and tag not in _KEPT_WHOLE else set()
+        if block is not None and (tag in _UNWANTED or attributes and tag not in _KEPT_WHOLE and _HIDDEN.search(attributes)):
             flush()
             block = None
-        elif block is not None and tag not in _INLINE:
+        elif block is not None and (named or tag not in _INLINE):
+            flush()
             block = _Block(tag, block)
+            block.names = named
             blocks.append(block)
         stack.append((tag, block))
         links += tag == "a"
@@ -136,6 +156,49 @@ def _read(page: str) -> tuple[list[_Block], list[tuple[_Block, str]]]:
     return blocks, texts
 
 
+def _without_unwanted_names(blocks: list[_Block]) -> list[_Block]:
+    """The blocks that stay when those with unwanted names go, with all they hold.
+
+    A name does not count on a block that holds the largest article or main element, or most of
+    the page's unlinked text. Replies may outgrow what they answer, so they go nevertheless if
+    an article or main element has text outside of them.
+    """
+    if not any(b.names for b in blocks):
+        return blocks
+    unlinked = {id(b): b.chars - b.link_chars for b in blocks}
+    for block in reversed(blocks):
+        if block.parent:
+            unlinked[id(block.parent)] += unlinked[id(block)]
+    articles = [b for b in blocks if b.tag in _KEPT_WHOLE]
+    around = set(map(id, _upwards(max(articles, key=lambda b: unlinked[id(b)])))) if articles else set()
+
+    def answered(block: _Block) -> bool:
+        above = set(map(id, _upwards(block)))
+        return any(unlinked[id(a)] > (unlinked[id(block)] if id(a) in above else 0)
+                   for a in articles if all(b is not block for b in _upwards(a)))
+
+    kept, ids = [], {id(None)}
+    for block in blocks:  # parents come first
+        if id(block.parent) not in ids:
+            continue
+        if block.names:
+            content = id(block) in around or 2 * unlinked[id(block)] > unlinked[id(blocks[0])]
+            if not content or block.names & _REPLIES and answered(block):
+                block.parent.children.remove(block)
+                continue
+        kept.append(block)
+        ids.add(id(block))
+    return kept
+
+
+def _upwards(block: _Block) -> list[_Block]:
+    """The block and all around it, up to the body."""
+    path = [block]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
+
+
 def _measure(blocks: list[_Block]) -> None:
     """Composite text density of every block, subtrees included."""
     for block in reversed(blocks):
@@ -155,11 +218,10 @@ def _measure(blocks: list[_Block]) -> None:
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks, one per line, with white space collapsed."""
     blocks, texts = _read(page or "")
+    blocks = _without_unwanted_names(blocks)
     _measure(blocks)
     best = max(blocks, key=lambda b: sum(c.density for c in b.children))  # the first, so the outermost, of equals
-    outer = [best]
-    while outer[-1].parent:
-        outer.append(outer[-1].parent)
+    outer = _upwards(best)
     threshold = min(b.density for b in outer)
     whole = next((b for b in reversed(outer) if b.tag in _KEPT_WHOLE), best)
     chosen = {id(whole)}

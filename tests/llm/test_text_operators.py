@@ -210,6 +210,20 @@ def test_page_text_is_the_article(spark):
     assert found[0] == page_text.main_text(PAGE) and found[1:3] == ["", ""] and found[4] == "no tags"
 
 
+@pytest.mark.parametrize("wrapper", ['class="content has-sidebar"', 'id="page" class="no-header"', 'class="widget"'])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_page_text_survives_names_of_layout_wrappers(wrapper, tag):
+    lines = ["What the page is about, told at some length.", "And a second paragraph about it, which is as long."]
+    content = f"<{tag}>" + "".join(f"<p>{line}</p>" for line in lines) + f"</{tag}>"
+    beside = '<div class="site-header">Our site</div><div class="ad">Buy</div>'
+    assert page_text.main_text(f"<body><div {wrapper}>{beside}{content}</div></body>") == "\n".join(lines)
+
+
+def test_long_replies_do_not_replace_the_article():
+    replies = '<div id="comments">' + "<article><p>A reader says something long about all this.</p></article>" * 9 + "</div>"
+    assert page_text.main_text(f"<main><article><p>A short post.</p></article>{replies}</main>") == "A short post."
+
+
 def test_url_rules_and_model(spark):
     urls = ["https://www.Casino-Win.example.org/en/1", "http://tidings.example.com/en/2?x#y", "ftp://a.net", "https://example.NET/en/",
             "https://b.example.com/de/x/?q", "https://c.org/fr/1", "https://xnet/", None, "no scheme", "x://h?p://q/r"]
