@@ -2,8 +2,10 @@
 
 A block's density is its number of characters per tag, adjusted for links: text that is mostly
 link text counts for little. The subtree whose child blocks have the largest sum of densities is
-the article. Blocks beside the path from it to the body belong to it as well if they are at least
-as dense as the thinnest block on that path.
+the core of the article. An article or main element around it is taken whole. Without one, all that
+stands beside the core in the containers around it belongs to the article too, unless it is mostly
+links. Blocks outside of these belong to it if they are at least as dense as the thinnest block on
+the path from the core to the body.
 """
 
 from __future__ import annotations
@@ -223,17 +225,26 @@ def main_text(page: str | None) -> str:
     best = max(blocks, key=lambda b: sum(c.density for c in b.children))  # the first, so the outermost, of equals
     outer = _upwards(best)
     threshold = min(b.density for b in outer)
-    whole = next((b for b in reversed(outer) if b.tag in _KEPT_WHOLE), best)
-    chosen = {id(whole)}
-    inside = set(map(id, outer[outer.index(whole):]))
-    for block in outer[outer.index(whole) + 1:]:
-        chosen.update(id(c) for c in block.children if id(c) not in inside and c.density >= threshold > 0)
-    if whole is not best or not best.parent:
-        chosen = {id(whole)}
+    whole = next((b for b in reversed(outer) if b.tag in _KEPT_WHOLE), None)
+    chosen = {id(whole or best)}
+    around = set()  # containers whose own text belongs to the article, but not all blocks in them
+    if whole in (None, best):
+        for inner, block in zip(outer, outer[1:]):
+            # the body is a container only of what lies directly in it
+            container = not whole and (block.parent or inner is best)
+            if container and not _mostly_links(block.chars - sum(c.chars for c in block.children),
+                                               block.link_chars - sum(c.link_chars for c in block.children)):
+                around.add(id(block))
+            chosen.update(id(c) for c in block.children if c is not inner and (
+                c.density >= threshold > 0 or container and not _mostly_links(c.chars, c.link_chars)))
     for block in blocks:  # parents come first
         if block.parent and id(block.parent) in chosen:
             chosen.add(id(block))
-    return "\n".join(t for b, t in texts if t and id(b) in chosen)
+    return "\n".join(t for b, t in texts if t and (id(b) in chosen or id(b) in around))
+
+
+def _mostly_links(chars: int, link_chars: int) -> bool:
+    return 2 * link_chars > chars
 
 
 def extract_text(pages: DataFrame, source: str = "html", output: str = "text") -> DataFrame:

@@ -219,6 +219,16 @@ def test_page_text_survives_names_of_layout_wrappers(wrapper, tag):
     assert page_text.main_text(f"<body><div {wrapper}>{beside}{content}</div></body>") == "\n".join(lines)
 
 
+@pytest.mark.parametrize("outer", ["<div>{}</div>", "{}", '<div><div>{}</div><ul><li><a href="/">Elsewhere</a></li></ul></div>'])
+def test_page_text_keeps_short_blocks_beside_the_densest(outer):
+    long = ["One long paragraph. " * 15, "Another long paragraph. " * 15]
+    core = "<div>" + "".join(f"<p>{p}</p>" for p in long) + "</div>"
+    page = ('<h1>Title</h1>By someone<ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul>' + core
+            + "<section><h2>Part</h2><ul><li>First</li><li>Second</li></ul></section><p>The end.</p>")
+    want = ["Title", "By someone", *map(str.strip, long), "Part", "First", "Second", "The end."]
+    assert page_text.main_text(f"<body>{outer.format(page)}</body>") == "\n".join(want)
+
+
 def test_long_replies_do_not_replace_the_article():
     replies = '<div id="comments">' + "<article><p>A reader says something long about all this.</p></article>" * 9 + "</div>"
     assert page_text.main_text(f"<main><article><p>A short post.</p></article>{replies}</main>") == "A short post."
