@@ -37,16 +37,31 @@ def drop_languageless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return predict_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """One row per document. Only the rows of repeated ids are grouped, so that other texts need no shuffle."""
+    repeated = store(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null")
+                     .select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    single = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+              .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return store(docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(single), "single-documents")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies, once if its row is repeated."""
+    docs = _without_repeats(docs)
     copies = similar_groups(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix takes it: not at all, once or twice."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(taken, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    """Every row as often as the mix takes it: not at all, once or twice.
+
+    The mix decides on each row of a repeated document; one row then stands for all of them.
+    """
+    taken = mix_sources(docs).groupBy("doc_id").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    repeated = _without_repeats(docs).join(taken, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return repeated.select(docs.columns)
 
 
