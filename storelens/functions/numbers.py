@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from storelens.functions.text import WS_CLASS
 
@@ -33,6 +34,12 @@ def parse_decimal_text(c, currency: bool = True) -> Column:
                   F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double"))
 
 
+def number_value(df: DataFrame, name: str) -> Column:
+    """A column as double: text only where it is a plain decimal number, else null."""
+    c = F.col(f"`{name}`")
+    return parse_decimal_text(c, currency=False) if isinstance(df.schema[name].dataType, StringType) else c.cast("double")
+
+
 def nan_to_null(c) -> Column:
     """NaN becomes null; other values, null included, are unchanged."""
     c = _col(c)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import whole_days_between
+from storelens.functions.numbers import number_value
 
 
 # Amounts are quantity x a price in cents; at 4 decimal places they are exact, so
@@ -26,11 +27,14 @@ def money_sum(col: str) -> Column:
 
 def with_amount(df: DataFrame, quantity: str | None, price: str | None, total: str | None = None,
                 name: str = "amount") -> DataFrame:
-    """Add the transaction amount: the total column if bound, else quantity x price."""
+    """Add the transaction amount: the total column if bound, else quantity x price.
+
+    Text columns count where they hold plain decimal numbers; other text gives a null amount.
+    """
     if total:
-        amount = F.col(f"`{total}`").try_cast("double")
+        amount = number_value(df, total)
     elif quantity and price:
-        amount = F.col(f"`{quantity}`").try_cast("double") * F.col(f"`{price}`").try_cast("double")
+        amount = number_value(df, quantity) * number_value(df, price)
     else:
         raise ValueError("Need a total column, or both a quantity and a price column.")
     return df.withColumn(name, amount)

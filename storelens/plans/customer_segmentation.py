@@ -116,14 +116,19 @@ def rfm_zscores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Segmentation:
-    """RFM features, their z-scores and the k-means segments of one input."""
+    """RFM features, their z-scores and the k-means segments of one input.
+
+    ``features`` may give the RFM table of the lines where it is not the usual one. Customers
+    without a date have no recency; they take no part in scaling or clustering and get no cluster.
+    """
 
     def __init__(self, lines: DataFrame, k: int = SEGMENTS, restarts: int = clustering.DEFAULT_RESTARTS,
-                 seed: int = clustering.DEFAULT_SEED, roles: dict | None = None):
+                 seed: int = clustering.DEFAULT_SEED, roles: dict | None = None, features: DataFrame | None = None):
         self.roles = roles or roles_of(lines)
         self.customer = self.roles["customer"]
-        rfm = rfm_table(lines, self.roles)
-        self.points = reliable_checkpoint(rfm_zscores_of(rfm))
+        rfm = reliable_checkpoint(rfm_table(lines, self.roles) if features is None else features)
+        self.points = reliable_checkpoint(rfm_zscores_of(rfm.where(F.col("recency").isNotNull())))
+        self.undated = rfm.where(F.col("recency").isNull())
         self.k, self.restarts, self.seed = k, restarts, seed
         self._centers = None
 
@@ -134,7 +139,8 @@ class Segmentation:
         return self._centers
 
     def segments(self) -> DataFrame:
-        out = clustering.assign(self.points, Z_FEATURES, self.centers)
+        out = clustering.assign(self.points, Z_FEATURES, self.centers).unionByName(
+            self.undated.withColumn("cluster", F.lit(None).cast("int")), allowMissingColumns=True)
         return out.select(self.customer, *FEATURES, "average_purchase_value", "cluster")
 
     def elbow(self, ks=ELBOW_KS) -> DataFrame:
@@ -192,7 +198,11 @@ def segment_customers_job(spark: SparkSession, lines: DataFrame, output_dir: str
 
     Every output folder is replaced on each run.
     """
-    seg = Segmentation(lines, roles=roles)
+    return write_segments(Segmentation(lines, roles=roles), output_dir)
+
+
+def write_segments(seg: Segmentation, output_dir: str) -> dict[str, DataFrame]:
+    """Write segments, profile, elbow curve and sizes, replacing earlier ones, and read them back."""
     elbow = seg.elbow()
     segments = reliable_checkpoint(seg.segments())
     tables = {"customer_segments": segments, "cluster_profile": profile_of(segments),
@@ -200,7 +210,7 @@ def segment_customers_job(spark: SparkSession, lines: DataFrame, output_dir: str
     base = output_dir.rstrip("/")
     for name, df in tables.items():
         (df if name == "customer_segments" else df.coalesce(1)).write.mode("overwrite").parquet(f"{base}/{name}")
-    return {name: spark.read.parquet(f"{base}/{name}") for name in tables}
+    return {name: df.sparkSession.read.schema(df.schema).parquet(f"{base}/{name}") for name, df in tables.items()}
 
 
 # ---------------------------------------------------------------- ingestion
@@ -230,14 +240,14 @@ def ingest_invoice_lines_job(spark: SparkSession, lines: DataFrame, output_dir:
     replaces partial output instead of appending to it; Spark's commit protocol
     publishes a folder only when its write job completes.
     """
-    staged = reliable_checkpoint(classify_lines(lines))
+    staged = classify_lines(lines)
     base = output_dir.rstrip("/")
-    (staged.filter(F.col("reason").isNull()).drop("reason")
-     .write.mode("overwrite").partitionBy("invoice_month").parquet(f"{base}/{ACCEPTED}"))
-    (staged.filter(F.col("reason").isNotNull()).drop("invoice_month")
-     .write.mode("overwrite").parquet(f"{base}/{QUARANTINE}"))
-    return {ACCEPTED: spark.read.parquet(f"{base}/{ACCEPTED}"),
-            QUARANTINE: spark.read.parquet(f"{base}/{QUARANTINE}")}
+    accepted = staged.filter(F.col("reason").isNull()).drop("reason")
+    accepted.write.mode("overwrite").partitionBy("invoice_month").parquet(f"{base}/{ACCEPTED}")
+    rejected = staged.filter(F.col("reason").isNotNull()).drop("invoice_month")
+    rejected.write.mode("overwrite").parquet(f"{base}/{QUARANTINE}")
+    return {ACCEPTED: spark.read.schema(accepted.schema).parquet(f"{base}/{ACCEPTED}"),
+            QUARANTINE: spark.read.schema(rejected.schema).parquet(f"{base}/{QUARANTINE}")}
 
 
 # ---------------------------------------------------------------- incremental state
@@ -289,6 +299,8 @@ def merge_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     for batch_id, start in enumerate(cuts):
         merge_customer_batch(state, lines.filter(quarter == F.lit(start)), batch_id)
     current = state.read()
+    if current is None:  # no line has arrived yet
+        current = batch_totals(lines)
     return current.select("customer_id", "last_purchase", "frequency", F.col("monetary").cast("double"))
 
 

@@ -271,7 +271,7 @@ def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
 def clean_member_records(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole cleaning job; return the cleaned member table, in stored order."""
     stages = _stages(spark, folder)
-    _write_tables(stages, new_work_dir(spark, "member-cleaning"))
+    write_tables(stages, new_work_dir(spark, "member-cleaning"))
     return stages.cleaned
 
 
@@ -280,10 +280,10 @@ def clean_member_records_job(spark: SparkSession, folder: str, output_dir: str)
 
     Each output folder is replaced, so a rerun never leaves stale or doubled rows.
     """
-    return _write_tables(_stages(spark, folder), output_dir)
+    return write_tables(_stages(spark, folder), output_dir)
 
 
-def _write_tables(s: MemberCleaning, output_dir: str) -> dict[str, DataFrame]:
+def write_tables(s: MemberCleaning, output_dir: str) -> dict[str, DataFrame]:
     spark = s.raw_input.sparkSession
     tables = {
         "quality_before": s.quality_before(),

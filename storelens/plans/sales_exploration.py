@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import parse_date_text
-from storelens.functions.numbers import nan_to_null
+from storelens.functions.numbers import nan_to_null, number_value
 from storelens.operators import calendar, profiling, sales
 from storelens.operators.roles import SALES_ROLES, SEGMENTATION_ROLES, bind_roles
-from storelens.sources.tables import read_table
+from storelens.sources.tables import ORDER_COLS, data_columns, read_table, read_table_in_order
 from storelens.sources.workspace import save_table
 
 TABLE = "retail_orders"
@@ -32,7 +32,7 @@ def roles_of(df: DataFrame, overrides: dict | None = None) -> dict:
 
 
 def _sales_value(df: DataFrame, roles: dict):
-    return F.coalesce(nan_to_null(F.col(f"`{roles['sales']}`")).cast("double"), F.lit(0.0))
+    return F.coalesce(nan_to_null(number_value(df, roles["sales"])), F.lit(0.0))
 
 
 def _order_date(roles: dict):
@@ -191,15 +191,26 @@ def ingest_retail_orders_job(spark: SparkSession, folder: str, output_dir: str)
 
 # ---------------------------------------------------------------- the whole job
 
-def explore_sales(df: DataFrame, overrides: dict | None = None) -> dict[str, DataFrame]:
-    """All exploration reports for a sales table; reports whose roles are unbound are skipped."""
+def explore_sales(df: DataFrame, overrides: dict | None = None, text: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All exploration reports for a sales table; reports whose roles are unbound are skipped.
+
+    ``text`` may give the same table with labels as they were written; rankings and trends then
+    read it, so that a category ``007`` is not shown as a number.
+    """
     roles = roles_of(df, overrides)
-    out = {
-        "overview": profiling.table_overview(df),
-        "describe": profiling.describe_numeric(df),
-        "modes": profiling.modes(df),
-        "preview": df.limit(5),
-    }
+    out = {"overview": profiling.table_overview(df), "preview": _first_rows(df)}
+    if profiling.numeric_columns(df):
+        described = profiling.describe_numeric(df)
+        out |= {"describe": described, "column_mean": described.select("column_name", "mean", "std"),
+                "column_median": described.select("column_name", F.col("p50").alias("median")),
+                "modes": profiling.modes(df)}
+    if len(profiling.numeric_columns(df)) >= 2:
+        out["correlation"] = profiling.correlation_matrix(df)
+    if roles["age"]:
+        ages = df.select(number_value(df, roles["age"]).alias("age"))
+        out["age_histogram"] = profiling.histogram(ages, "age")
+        out["age_density"] = profiling.density_curve(ages, "age")
+    df = df if text is None else text
     value = _sales_value(df, roles) if roles["sales"] else None
     if roles["date"] and value is not None:
         date = _order_date(roles)
@@ -207,17 +218,12 @@ def explore_sales(df: DataFrame, overrides: dict | None = None) -> dict[str, Dat
                                                         "month", "month_end")
         out["quarterly_sales"] = calendar.gap_free_totals(df, date, {"total_sales": F.sum(value)},
                                                           "quarter", "quarter_end")
-    if roles["age"]:
-        out["age_histogram"] = profiling.histogram(df, roles["age"])
-        out["age_density"] = profiling.density_curve(df, roles["age"])
     if roles["gender"]:
         out["gender_breakdown"] = profiling.value_counts(df, roles["gender"], "gender", "n")
     if roles["product"] and value is not None:
         out["top_products"] = sales.top_by_revenue(df, roles["product"], value, 10)
     if roles["category"] and value is not None:
         out["category_revenue"] = sales.revenue_by(df, roles["category"], value)
-    if len(profiling.numeric_columns(df)) >= 2:
-        out["correlation"] = profiling.correlation_matrix(df)
     if roles["category"] and value is not None and roles["date"]:
         month = F.date_format(_order_date(roles), "yyyy-MM")
         out["monthly_category_revenue"] = sales.month_by_key(df, month, roles["category"], value)
@@ -376,14 +382,24 @@ def monthly_category_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return sales.month_by_key_wide(df, month, roles["category"], _sales_value(df, roles))
 
 
+def _first_rows(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first rows in stored order, where the table carries it."""
+    ordered = df.orderBy(*ORDER_COLS) if set(ORDER_COLS) <= set(df.columns) else df
+    return ordered.limit(n).select(*[F.col(f"`{c}`") for c in data_columns(df)])
+
+
 def explore_sales_job(spark: SparkSession, folder: str, output_dir: str,
                       overrides: dict | None = None) -> dict[str, DataFrame]:
     """Run every exploration report on the store export and write each below ``output_dir``.
 
     Report folders are replaced on each run.
     """
-    tables = explore_sales(load(spark, folder), overrides)
+    return write_reports(explore_sales(read_table_in_order(spark, folder, TABLE), overrides), output_dir)
+
+
+def write_reports(tables: dict[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
+    """Write each small report to a folder of its name, replacing an earlier one, and read it back."""
     base = output_dir.rstrip("/")
     for name, df in tables.items():
         df.coalesce(1).write.mode("overwrite").parquet(f"{base}/{name}")
-    return {name: spark.read.parquet(f"{base}/{name}") for name in tables}
+    return {name: df.sparkSession.read.schema(df.schema).parquet(f"{base}/{name}") for name, df in tables.items()}

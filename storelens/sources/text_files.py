@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from storelens.functions.numbers import parse_decimal_text
 from storelens.functions.text import normalize_label, strip_ws
+from storelens.sources.tables import ORDER_COLS, ORDER_FILE, ORDER_ROW, data_columns
 
 # The standard missing-value tokens of a text reader (exact, case-sensitive).
 MISSING_TOKENS = [
@@ -37,20 +39,46 @@ def missing_tokens_to_null(df: DataFrame, exclude=()) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv(spark: SparkSession, path: str, encoding_errors: str = "replace") -> DataFrame:
-    """Read a CSV file with a header row; missing tokens become null.
+def read_csv(spark: SparkSession, path: str, encoding_errors: str = "replace", ordered: bool = False) -> DataFrame:
+    """Read a CSV file, or a folder of them, with header rows; missing tokens become null.
 
-    Every column is read as text (quoted newlines allowed); callers type columns
-    from their values. With ``encoding_errors='ignore'`` undecodable bytes are
-    dropped instead of kept as U+FFFD.
+    Every column is read as text (quoted newlines allowed); ``numeric_text_columns``
+    and ``type_columns`` give columns their types from their values. With
+    ``encoding_errors='ignore'`` undecodable bytes are dropped instead of kept as
+    U+FFFD. With ``ordered`` the stored order is attached: file, then row in the file.
+
+    Because of the quoted newlines one task reads a whole file, so a large export
+    should come as many files.
     """
     df = (spark.read.option("header", True).option("multiLine", True)
           .option("escape", '"').option("inferSchema", False)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
+    order = [F.col("_metadata.file_path").alias(ORDER_FILE), F.monotonically_increasing_id().alias(ORDER_ROW)] if ordered else []
+    columns = [F.col(f"`{c}`") for c in df.columns]
     if encoding_errors == "ignore":
-        df = df.select(*[F.regexp_replace(F.col(f"`{c}`"), "�", "").alias(c) for c in df.columns])
-    return missing_tokens_to_null(df)
+        columns = [F.regexp_replace(c, "�", "").alias(name) for c, name in zip(columns, df.columns)]
+    return missing_tokens_to_null(df.select(*columns, *order), exclude=ORDER_COLS)
+
+
+def numeric_text_columns(df: DataFrame) -> list[str]:
+    """Text columns whose values are all decimal numbers; a column without values is one of them.
+
+    One aggregate looks at every value of every column.
+    """
+    names = [c for c in data_columns(df) if isinstance(df.schema[c].dataType, StringType)]
+    if not names:
+        return []
+    others = df.agg(*[F.count_if(F.col(f"`{c}`").isNotNull() & parse_decimal_text(F.col(f"`{c}`"), currency=False).isNull())
+                      .alias(f"n{i}") for i, c in enumerate(names)]).first()
+    return [c for i, c in enumerate(names) if others[i] == 0]
+
+
+def type_columns(df: DataFrame, numeric: list[str] | None = None) -> DataFrame:
+    """The text columns ``numeric`` (by default those holding only numbers) as double."""
+    numeric = set(numeric_text_columns(df) if numeric is None else numeric)
+    return df.select(*[parse_decimal_text(F.col(f"`{c}`"), currency=False).alias(c) if c in numeric else F.col(f"`{c}`")
+                       for c in df.columns])
 
 
 def parse_review_lines(lines: DataFrame, raw: str = "raw") -> DataFrame:
