@@ -56,8 +56,8 @@ def vocabulary_lists(vocabulary: DataFrame) -> tuple[list[str], list[float]]:
 def tfidf_vectors(docs: DataFrame, terms_col: str, vocabulary: DataFrame, output: str = "features") -> DataFrame:
     """Sparse L2-normalised TF-IDF vectors with MLlib transformers (index = vocabulary index)."""
     vocab, idf = vocabulary_lists(vocabulary)
-    if not vocab:
-        raise ValueError("Empty vocabulary: no document has a term.")
+    if not vocab:  # no document has a term: one that never occurs keeps the vectors' form
+        vocab, idf = [""], [1.0]
     tf = CountVectorizerModel.from_vocabulary(vocab, inputCol=terms_col, outputCol="_tf").transform(docs)
     scaled = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_tfidf").transform(tf)
     return Normalizer(p=2.0, inputCol="_tfidf", outputCol=output).transform(scaled).drop("_tf", "_tfidf")

@@ -27,6 +27,8 @@ def fit(weights: DataFrame, docs: DataFrame, vocabulary: DataFrame, label: str =
     document's label, including documents without terms.
     """
     classes = sorted(r[0] for r in bounded_values(docs.select(label).distinct(), [label], MAX_CLASSES))
+    if not classes:  # no document to learn from
+        return docs.sparkSession.createDataFrame([], f"{label} string, term string, log_prob double, log_prior double")
     v = vocabulary.count()
     priors = docs.groupBy(label).agg(F.count(F.lit(1)).alias("_docs"))
     n_docs = docs.select(F.count(F.lit(1))).scalar()
@@ -55,6 +57,8 @@ def compile_model(model: DataFrame, label: str = "label") -> CompiledModel:
     priors = {r[0]: r[1] for r in bounded_values(model.select(label, "log_prior").distinct(),
                                                   [label, "log_prior"], MAX_CLASSES)}
     classes = sorted(priors)
+    if not classes:
+        return CompiledModel([], {}, model.select("term"))
     wide = model.groupBy("term").agg(*[F.first(F.when(F.col(label) == c, F.col("log_prob")), ignorenulls=True)
                                        .alias(f"_lp{i}") for i, c in enumerate(classes)])
     return CompiledModel(classes, priors, reliable_checkpoint(wide))
@@ -65,12 +69,15 @@ def predict(weights: DataFrame, docs: DataFrame, model, doc: str, label: str = "
     """Highest-scoring class per document (alphabetically first on ties).
 
     score = log_prior + sum(weight x log_prob) over the document's terms; a
-    document without vocabulary terms scores on its priors alone. ``docs`` lists
+    document without vocabulary terms scores on its priors alone. Without any class the
+    prediction is null. ``docs`` lists
     the documents to score with any columns to keep. ``model`` is a model table
     or a ``CompiledModel``.
     """
     compiled = model if isinstance(model, CompiledModel) else compile_model(model, label)
     classes, priors = compiled.classes, compiled.priors
+    if not classes:
+        return docs.withColumn(output, F.lit(None).cast("string"))
     scored = (weights.join(F.broadcast(compiled.by_term), "term")
               .groupBy(doc).agg(*[F.sum(F.col("weight") * F.col(f"_lp{i}")).alias(f"_s{i}")
                                   for i in range(len(classes))]))

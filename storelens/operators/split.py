@@ -14,6 +14,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BUCKET_BITS = 20
 MAX_CLASSES = 100_000
@@ -55,38 +56,21 @@ def stratified_split(df: DataFrame, id_col: str, label_col: str, test_size: floa
     bucket = F.shiftrightunsigned(h, 64 - BUCKET_BITS)
     group = F.col(label_col) if stratify else F.lit("all")
     quotas = largest_remainder(counts, t) if stratify else {"all": t}
+    label_type = df.schema[label_col].dataType if stratify else StringType()
+    quota = df.sparkSession.createDataFrame(list(quotas.items()), StructType(
+        [StructField("_class", label_type), StructField("_q", LongType())]))
 
     keyed = df.select("*", h.alias("_h"), bucket.alias("_b"), group.alias("_g"))
     per_bucket = keyed.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    quota = F.create_map(*[x for g, q in quotas.items() if g is not None for x in (F.lit(g), F.lit(q))])
     cum = F.sum("_n").over(Window.partitionBy("_g").orderBy("_b"))
-    cut = (per_bucket.select("_g", "_b", "_n", cum.alias("_cum"), F.element_at(quota, F.col("_g")).alias("_q"))
+    # one row per class: the bucket in which its quota runs out, and the rows still wanted there
+    cut = (per_bucket.select("_g", "_b", "_n", cum.alias("_cum"))
+           .join(F.broadcast(quota), F.col("_g").eqNullSafe(F.col("_class")))
            .filter((F.col("_cum") >= F.col("_q")) & (F.col("_cum") - F.col("_n") < F.col("_q")))
-           .select("_g", "_b", (F.col("_q") - (F.col("_cum") - F.col("_n"))).alias("_need"))
-           .collect())
-    cutoff = {r[0]: (r[1], r[2]) for r in cut}
-    null_quota = quotas.get(None, 0) if stratify else 0
-
-    def is_test_before(g: Column, b: Column) -> Column:
-        expr = F.lit(False)
-        for key, (cb, _) in cutoff.items():
-            cond = g.isNull() if key is None else (g == F.lit(key))
-            expr = F.when(cond, b < F.lit(cb)).otherwise(expr)
-        return expr
-
-    def in_cutoff(g: Column, b: Column) -> Column:
-        expr = F.lit(False)
-        for key, (cb, _) in cutoff.items():
-            cond = g.isNull() if key is None else (g == F.lit(key))
-            expr = F.when(cond, b == F.lit(cb)).otherwise(expr)
-        return expr
-
-    marked = keyed.select("*", in_cutoff(F.col("_g"), F.col("_b")).alias("_cut"))
-    settled = marked.filter(~F.col("_cut")).select(
-        *df.columns, is_test_before(F.col("_g"), F.col("_b")).alias(name))
-    need = F.create_map(*[x for g, (_, k) in cutoff.items() if g is not None for x in (F.lit(g), F.lit(k))])
-    need_of = F.when(F.col("_g").isNull(), F.lit(cutoff.get(None, (0, null_quota))[1])).otherwise(
-        F.element_at(need, F.col("_g"))) if cutoff else F.lit(0)
-    ranked = marked.filter(F.col("_cut")).select(
-        *df.columns, (F.row_number().over(Window.partitionBy("_g").orderBy("_h", id_col)) <= need_of).alias(name))
+           .select("_class", F.col("_b").alias("_cut"), (F.col("_q") - (F.col("_cum") - F.col("_n"))).alias("_need")))
+    marked = keyed.join(F.broadcast(cut), F.col("_g").eqNullSafe(F.col("_class")), "left")
+    settled = marked.filter(~F.col("_b").eqNullSafe(F.col("_cut"))).select(
+        *df.columns, F.coalesce(F.col("_b") < F.col("_cut"), F.lit(False)).alias(name))
+    ranked = marked.filter(F.col("_b") == F.col("_cut")).select(
+        *df.columns, (F.row_number().over(Window.partitionBy("_g").orderBy("_h", id_col)) <= F.col("_need")).alias(name))
     return settled.unionByName(ranked)

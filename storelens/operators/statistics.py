@@ -78,12 +78,7 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
             pos = (n - 1) * p
             for k in {int(pos), min(int(pos) + 1, n - 1)}:
                 targets[(i, k)] = [stats[f"lo{i}"], stats[f"hi{i}"], 0, n]
-    found: dict[tuple, float] = {}
-    while targets:
-        found.update({t: r[0] for t, r in targets.items() if r[0] == r[1]})
-        targets = {t: r for t, r in targets.items() if r[0] < r[1]}
-        if targets:
-            targets = _narrow(values, targets)
+    found = _values_at(values, targets)
     out = {}
     for i, c in enumerate(cols):
         n = stats[f"n{i}"]
@@ -102,6 +97,26 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
     return out
 
 
+def values_at_ranks(df: DataFrame, ranks: dict[str, list[int]]) -> dict[str, list[float]]:
+    """The values at the given ranks (0 is the smallest) of each numeric column, nulls skipped."""
+    values = df.select(*[as_double(df, c).alias(f"v{i}") for i, c in enumerate(ranks)])
+    row = values.agg(*[e for i in range(len(ranks)) for e in (F.count(f"v{i}"), F.min(f"v{i}"), F.max(f"v{i}"))]).first()
+    found = _values_at(values, {(i, k): [row[3 * i + 1], row[3 * i + 2], 0, row[3 * i]]
+                                for i, wanted in enumerate(ranks.values()) for k in wanted})
+    return {c: [found[(i, k)] for k in wanted] for i, (c, wanted) in enumerate(ranks.items())}
+
+
+def _values_at(values: DataFrame, targets: dict) -> dict[tuple, float]:
+    """The value of each target (column index, rank), by passes that narrow down its range."""
+    found: dict[tuple, float] = {}
+    while targets:
+        found.update({t: r[0] for t, r in targets.items() if r[0] == r[1]})
+        targets = {t: r for t, r in targets.items() if r[0] < r[1]}
+        if targets:
+            targets = _narrow(values, targets)
+    return found
+
+
 def _in_range(col: str, lo: float, hi: float):
     return (F.col(col) >= F.lit(lo)) & (F.col(col) <= F.lit(hi))
 

@@ -269,7 +269,7 @@ def merge_customer_batch(state: BatchTable, lines: DataFrame, batch_id: int) ->
     keep their rows. A replayed batch is skipped; a batch whose write did not
     complete is simply written again.
     """
-    if batch_id in state.merged_batches():
+    if state.has_batch(batch_id):
         return False
     delta = batch_totals(lines)
     previous = state.read(before_batch=batch_id)

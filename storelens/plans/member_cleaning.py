@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.dates import parse_timestamp_text
 from storelens.functions.numbers import parse_decimal_text
-from storelens.functions.text import normalize_gender
+from storelens.functions.text import blank_to_null, normalize_gender, strip_ws
 from storelens.operators import cleaning, profiling
 from storelens.operators.ordering import ordered_fill, sort_stored
 from storelens.sources.tables import ORDER_COLS, data_columns, read_table_in_order
@@ -300,6 +300,27 @@ def write_tables(s: MemberCleaning, output_dir: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{base}/{name}") for name in tables}
 
 
+def consolidate_records(records: DataFrame, key: str) -> DataFrame:
+    """One row per key: every other column takes its first value in stored order, from whichever row has one.
+
+    Text is stripped first; missing tokens and blanks are no values. ``source_rows`` counts the
+    rows that went into a record. The first values are found within each task before the
+    shuffle, so a key with very many rows does not load one task.
+    """
+    texts = {f.name for f in records.schema.fields if f.dataType.simpleString() == "string"} - {key, *ORDER_COLS}
+    values = tokens_to_null(records, exclude=(key, *ORDER_COLS)).select(
+        *[blank_to_null(strip_ws(F.col(f"`{c}`"))).alias(c) if c in texts else F.col(f"`{c}`") for c in records.columns])
+    place = F.struct(*ORDER_COLS)
+    first = [F.min_by(F.col(f"`{c}`"), F.when(F.col(f"`{c}`").isNotNull(), place)).alias(c)
+             for c in data_columns(records) if c != key]
+    return values.groupBy(key).agg(*first, F.count(F.lit(1)).alias("source_rows"))
+
+
+def consolidate_member_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per member, merged from its repeated, re-padded and partly filled rows."""
+    return consolidate_records(read_table_in_order(spark, folder, TABLE), "member_id")
+
+
 # ---------------------------------------------------------------- SQL restatements
 #
 # The statements below restate each report for the member export's schema. File
@@ -480,3 +501,10 @@ UNION ALL SELECT 'total_null_count',
   (SELECT {' + '.join(f'count(*) - count({c})' for c in _ALL_COLS)} FROM capped)
 UNION ALL SELECT 'columns', {len(_ALL_COLS)}, {len(_ALL_COLS)}
 """)
+
+CONSOLIDATE_MEMBER_RECORDS_SQL = (
+    f"WITH {_RAW_CTE} SELECT r.member_id, " + ", ".join(
+        "arg_min(age, pos) AS age" if c == "age" else f"arg_min(nullif({_strip_sql(c)}, ''), pos) AS {c}"
+        for c in _ALL_COLS if c != "member_id")
+    + ", count(*) AS source_rows FROM (SELECT t.member_id, raw.* EXCLUDE (member_id) FROM raw JOIN "
+      "(SELECT row_number() OVER () - 1 AS pos, member_id FROM member_records) t USING (pos)) r GROUP BY r.member_id")

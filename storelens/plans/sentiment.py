@@ -20,7 +20,7 @@ from storelens.operators import evaluation, features, logistic, naive_bayes, tex
 from storelens.operators.profiling import value_counts
 from storelens.operators.split import split_hash, stratified_split
 from storelens.sources.tables import read_table, spread
-from storelens.sources.text_files import parse_review_lines, select_labeled
+from storelens.sources.text_files import parse_review_lines, read_csv, select_labeled
 from storelens.sources.workspace import new_work_dir, reliable_checkpoint, save_table
 
 LINES = "review_lines"
@@ -29,7 +29,6 @@ SEED = 42
 TEST_SIZE = 0.2
 TOP_TERMS = 200
 ERROR_EXAMPLES = 5
-POSITIVE = "positive"
 MODELS = ("Naive Bayes", "Logistic Regression")
 
 
@@ -117,6 +116,21 @@ class Corpus:
         return sorted(r[0] for r in text.bounded_values(distinct, ["sentiment"], naive_bayes.MAX_CLASSES))
 
 
+class LabeledTexts(Corpus):
+    """A corpus over any table of texts and labels; each row counts, repeated ones included."""
+
+    def __init__(self, spark: SparkSession, words_folder: str, rows: DataFrame, text_col: str, label_col: str):
+        super().__init__(spark, words_folder)
+        numbered = select_labeled(rows, text_col, label_col).select(
+            F.monotonically_increasing_id().alias("line_no"), F.col(text_col).cast("string").alias("text"),
+            F.col(label_col).alias("sentiment"))
+        self._rows = save_table(numbered, "labeled-texts")
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return spread(self._rows, "line_no")
+
+
 # ---------------------------------------------------------------- loading
 
 def ingest_review_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,21 +212,23 @@ def predict_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     return Corpus(spark, folder).nb_predictions()
 
 
-def _lr_label():
-    return F.when(F.col("sentiment") == POSITIVE, 1.0).otherwise(0.0).alias("label")
+def logistic_fit(docs: DataFrame, vocabulary: DataFrame, labels: list[str]):
+    """TF-IDF vectors of ``docs`` (materialised) and the logistic model fitted on them.
 
-
-def logistic_fit(docs: DataFrame, vocabulary: DataFrame):
-    """TF-IDF vectors of ``docs`` (materialised) and the logistic model fitted on them."""
+    The model knows a label by its place in the sorted list ``labels``.
+    """
     vectors = features.tfidf_vectors(docs.select("line_no", "sentiment", "terms"), "terms", vocabulary)
-    data = reliable_checkpoint(vectors.select("line_no", "features", _lr_label()))
-    return data, logistic.fit(data, "label")
+    place = F.array_position(F.array(*map(F.lit, labels)), F.col("sentiment")) - 1
+    data = reliable_checkpoint(vectors.select("line_no", "features", place.cast("double").alias("label")))
+    return data, logistic.fit(data, "label", classes=len(labels))
 
 
 def fit_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficient per vocabulary term, plus the intercept (null term)."""
     corpus = Corpus(spark, folder)
-    _, model = logistic_fit(corpus.prepared, corpus.vocabulary)
+    if not corpus.labels:
+        return logistic.no_coefficients(spark)
+    _, model = logistic_fit(corpus.prepared, corpus.vocabulary, corpus.labels)
     terms, _ = features.vocabulary_lists(corpus.vocabulary)
     return logistic.coefficients(spark, model, terms)
 
@@ -269,11 +285,15 @@ class Classification:
             self.vocabulary, label="sentiment"))
         test_docs = self.test.select("line_no", F.col("sentiment").alias("actual"))
         nb_pred = naive_bayes.predict(self._weights(self.test), test_docs, nb, "line_no", "sentiment")
-        _, lr = logistic_fit(self.train, self.vocabulary)
-        test_vec = features.tfidf_vectors(self.test.select("line_no", "sentiment", "terms"), "terms", self.vocabulary)
-        lr_pred = lr.transform(test_vec).select(
-            "line_no", F.col("sentiment").alias("actual"),
-            F.when(F.col("prediction") == 1.0, F.lit(POSITIVE)).otherwise(F.lit("negative")).alias("predicted"))
+        labels = self.corpus.labels
+        if self.train.isEmpty():  # nothing to learn from
+            lr_pred = test_docs.withColumn("predicted", F.lit(None).cast("string"))
+        else:
+            _, lr = logistic_fit(self.train, self.vocabulary, labels)
+            test_vec = features.tfidf_vectors(self.test.select("line_no", "sentiment", "terms"), "terms", self.vocabulary)
+            lr_pred = lr.transform(test_vec).select(
+                "line_no", F.col("sentiment").alias("actual"),
+                F.element_at(F.array(*map(F.lit, labels)), F.col("prediction").cast("int") + 1).alias("predicted"))
         return {MODELS[0]: reliable_checkpoint(nb_pred), MODELS[1]: reliable_checkpoint(lr_pred)}
 
     def results(self) -> DataFrame:
@@ -302,6 +322,16 @@ class Classification:
         return (picked.join(self.test.select("line_no", F.col("clean_text").alias("text")), "line_no")
                 .select("line_no", "text", "actual", "predicted").orderBy(split_hash("line_no", self.seed)))
 
+    def label_scores(self) -> DataFrame:
+        """Per model and label: its rows, its test rows, and precision, recall and F1 on these."""
+        posts = value_counts(self.corpus.reviews, "sentiment", "sentiment", "posts")
+        parts = []
+        for name, preds in self.predictions.items():
+            found = evaluation.per_label(preds).withColumnRenamed("label", "sentiment").drop("tp")
+            parts.append(posts.join(found, "sentiment", "left").na.fill(0).select(
+                F.lit(name).alias("model"), "sentiment", "posts", "support", "precision", "recall", "f1"))
+        return parts[0].unionByName(parts[1])
+
     def confusion(self, model: str) -> DataFrame:
         return evaluation.confusion_matrix(self.predictions[model], self.corpus.labels)
 
@@ -323,7 +353,29 @@ def misclassified_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_review_sentiment_job(spark: SparkSession, folder: str, output_dir: str) -> dict[str, DataFrame]:
     """Whole sentiment job; writes every report below ``output_dir`` (replacing it)."""
-    corpus = Corpus(spark, folder)
+    return write_classification(Corpus(spark, folder), output_dir)
+
+
+def classify_post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole job on the review posts; return both models' test scores per label."""
+    posts = read_table(spark, folder, POSTS)
+    return classify_texts_job(spark, posts, folder, new_work_dir(spark, "post-sentiment"))["label_scores"]
+
+
+def classify_texts_job(spark: SparkSession, source: DataFrame | str, words_folder: str, output_dir: str,
+                       text_col: str = "review_text", label_col: str = "sentiment") -> dict[str, DataFrame]:
+    """Whole sentiment job on a table, or the CSV file of that path, with any number of labels.
+
+    Rows without text or label are dropped; every label that occurs is a class. ``words_folder``
+    holds the word lists. Raises ``ValueError`` when a named column is missing. Every report is
+    written below ``output_dir``, replacing earlier ones.
+    """
+    rows = read_csv(spark, source, encoding_errors="ignore") if isinstance(source, str) else source
+    return write_classification(LabeledTexts(spark, words_folder, rows, text_col, label_col), output_dir)
+
+
+def write_classification(corpus: Corpus, output_dir: str) -> dict[str, DataFrame]:
+    """Train and compare both models on a corpus; write every report and read it back."""
     job = Classification(corpus)
     prepared = corpus.prepared
     tokens = F.filter(F.split(F.col("clean_text"), " "), lambda t: t != F.lit(""))
@@ -331,6 +383,7 @@ def classify_review_sentiment_job(spark: SparkSession, folder: str, output_dir:
         "class_distribution": value_counts(corpus.reviews, "sentiment", "sentiment", "n"),
         "top_terms": text.top_terms(prepared.select("sentiment", tokens.alias("tokens")), "sentiment", "tokens",
                                     TOP_TERMS),
+        "label_scores": job.label_scores(),
         "test_scores": job.results(),
         "model_results": job.comparison(),
         "error_examples": job.errors(),
@@ -340,7 +393,7 @@ def classify_review_sentiment_job(spark: SparkSession, folder: str, output_dir:
     base = output_dir.rstrip("/")
     for name, df in tables.items():
         df.coalesce(1).write.mode("overwrite").parquet(f"{base}/{name}")
-    return {name: spark.read.parquet(f"{base}/{name}") for name in tables}
+    return {name: corpus.spark.read.schema(df.schema).parquet(f"{base}/{name}") for name, df in tables.items()}
 
 
 # ---------------------------------------------------------------- SQL restatements

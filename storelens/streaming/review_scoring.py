@@ -17,10 +17,14 @@ from pyspark.sql.types import StructType
 
 from storelens.operators import features, naive_bayes
 from storelens.plans.sentiment import Corpus, WordLists, prepare
+from storelens.sources.batch_table import BatchTable
 from storelens.sources.tables import spread
 from storelens.sources.workspace import reliable_checkpoint
 
 
+COUNTS = "product_ref string, positive bigint, negative bigint"
+
+
 @dataclass
 class SentimentScorer:
     words: WordLists
@@ -42,10 +46,38 @@ class SentimentScorer:
         return naive_bayes.predict(weights, prepared.select(doc), self.model, doc, "sentiment")
 
 
-def score_batch(scorer: SentimentScorer, batch: DataFrame, batch_id: int, output_dir: str) -> None:
+def score_rows(scorer: SentimentScorer, batch: DataFrame, key: str) -> DataFrame:
+    """``key`` and ``predicted`` of every post with text; repeated posts count each time."""
     rows = spread(batch.select("*", F.monotonically_increasing_id().alias("_row")), "_row")
-    scored = scorer.score(rows, "_row").join(rows.select("_row", "post_id"), "_row")
-    scored.select("post_id", "predicted").write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+    return scorer.score(rows, "_row").join(rows.select("_row", key), "_row").select(key, "predicted")
+
+
+def score_batch(scorer: SentimentScorer, batch: DataFrame, batch_id: int, output_dir: str) -> None:
+    score_rows(scorer, batch, "post_id").write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+
+
+def sentiment_counts(scored: DataFrame, key: str) -> DataFrame:
+    """Positive and negative predictions per key."""
+    return scored.groupBy(key).agg(F.count_if(F.col("predicted") == "positive").alias("positive"),
+                                   F.count_if(F.col("predicted") == "negative").alias("negative"))
+
+
+def run_sentiment_count_stream(spark: SparkSession, scorer: SentimentScorer, landing_dir: str, schema: StructType,
+                               table_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Score every landed post; return the positive and negative predictions per product so far.
+
+    Each micro-batch adds its counts to the table below ``table_dir``, which is current whenever a
+    batch ends. Late and repeated posts count like any other. A batch replayed after a stop
+    takes the place of its first attempt, so none is dropped or counted twice.
+    """
+    table = BatchTable(spark, table_dir, ["product_ref"])
+    posts = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    (posts.where("review_text is not null").writeStream
+     .foreachBatch(lambda batch, i: table.add_batch(
+         sentiment_counts(score_rows(scorer, batch, "product_ref"), "product_ref"), i))
+     .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination())
+    counts = table.read()
+    return spark.createDataFrame([], COUNTS) if counts is None else counts
 
 
 def run_scoring_stream(spark: SparkSession, scorer: SentimentScorer, landing_dir: str, schema: StructType,

@@ -125,7 +125,7 @@ def test_split_without_stratification(spark):
 
 def test_logistic_gradient_small(spark, medium_dir):
     corpus = st.Corpus(spark, medium_dir)
-    data, model = st.logistic_fit(corpus.prepared, corpus.vocabulary)
+    data, model = st.logistic_fit(corpus.prepared, corpus.vocabulary, corpus.labels)
     n = data.count()
     assert logistic.gradient_max(data, "label", model) <= 1e-4 * n
     coef = st.fit_logistic_regression(spark, medium_dir)
@@ -164,3 +164,36 @@ def test_naive_bayes_with_labels_that_differ_in_case(spark):
     weights = spark.createDataFrame([(1, "good", 1.0)], "doc long, term string, weight double")
     found = naive_bayes.predict(weights, weights.select("doc"), model, "doc")
     assert [tuple(r) for r in found.collect()] == [(1, "Pos")]
+
+
+def test_three_labels_from_a_csv_file(spark, medium_dir, tmp_out):
+    # made-up texts: each label has words of its own
+    words = {"Good ": "lovely great", "bad": "broken awful", " SO-SO": "average usual"}
+    with open(f"{tmp_out}/in.csv", "w") as file:
+        file.write("body,mood\n" + "".join(f'"{w}, item {i % 4}",{label}\n' for label, w in words.items() for i in range(10)))
+        file.write("lost,\n,good\n")
+    out = st.classify_texts_job(spark, f"{tmp_out}/in.csv", medium_dir, f"{tmp_out}/out", "body", "mood")
+    rows = out["label_scores"].collect()
+    assert {(r["model"], r["sentiment"]) for r in rows} == {(m, s) for m in st.MODELS for s in ("good", "bad", "so-so")}
+    assert all((r["posts"], r["support"], r["precision"], r["recall"], r["f1"]) == (10, 2, 1.0, 1.0, 1.0) for r in rows)
+    with pytest.raises(ValueError):
+        st.classify_texts_job(spark, f"{tmp_out}/in.csv", medium_dir, f"{tmp_out}/out", "body", "rating")
+
+
+def test_softmax_gradient_and_coefficients(spark):
+    from pyspark.ml.linalg import Vectors
+    rows = [(float(i % 3), Vectors.dense([float(i % 3 == 0), i % 5 / 5, float(i % 3 == 2)])) for i in range(60)]
+    data = spark.createDataFrame(rows, ["label", "features"])
+    model = logistic.fit(data, "label", classes=3)
+    assert logistic.gradient_max(data, "label", model) <= 1e-3
+    found = logistic.label_coefficients(spark, model, ["x", "y", "z"], ["a", "b", "c"]).collect()
+    assert len(found) == 12 and {r["label"] for r in found if r["term"] is None} == {"a", "b", "c"}
+    best = max((r for r in found if r["label"] == "a" and r["term"]), key=lambda r: r["coefficient"])
+    assert best["term"] == "x"
+
+
+def test_split_with_very_many_labels(spark):
+    df = spark.range(8_000).selectExpr("id", "cast(id % 4000 as string) as label")
+    out = split.stratified_split(df, "id", "label")
+    assert out.count() == 8_000 and out.where("is_test").count() == 1_600
+    assert out.where("is_test").groupBy("label").count().where("count > 1").count() == 0

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from storelens.operators.statistics import select_by_type
@@ -89,3 +91,17 @@ def test_line_numbers_follow_file_order(spark, tmp_out):
             file.writelines(f"__label__2 {name} {i}\n" for i in range(n))
     found = [r["text"] for r in read_review_lines(spark, tmp_out).orderBy("line_no").collect()]
     assert found == [f"a.txt {i}" for i in range(2)] + [f"b.txt {i}" for i in range(500)]
+
+
+def test_batch_table_reads_few_folders_after_many_batches(spark, tmp_out):
+    t = BatchTable(spark, os.path.join(tmp_out, "bt"), ["k"], snapshot_after=2)
+    for batch in range(7):
+        rows = spark.createDataFrame([(batch % 3, 1)], "k long, n long")
+        t.add_batch(rows, batch)
+        t.add_batch(rows, batch)  # replayed after a stop
+    assert {tuple(r) for r in t.read().collect()} == {(0, 3), (1, 2), (2, 2)}
+    assert {tuple(r) for r in t.read(before_batch=3).collect()} == {(0, 1), (1, 1), (2, 1)}
+    assert t.merged_batches() == set(range(7)) and t.has_batch(6) and t.has_batch(0) and not t.has_batch(7)
+    assert len(t.read().inputFiles()) <= 2 * 8 and len(t._entries(f"log/{t._snapshot()[0]}")) <= 2
+    with pytest.raises(ValueError):
+        t.write_batch(rows, 0)
