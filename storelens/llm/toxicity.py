@@ -15,14 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.llm.batches import with_computed_columns
+from storelens.llm.batches import store, with_computed_columns
 from storelens.sources.tables import read_table
 
-#: Words that place a text labelled toxic in a finer category. Labels know only toxic or not.
-CATEGORY_WORDS = {
-    "insult": ["clown", "idiot", "loser", "moron", "stupid"],
-    "contempt": ["disgusting", "pathetic", "scum", "trash", "worthless"],
-}
+KINDS = ("kind_1", "kind_2")  # finer categories, drawn from the labelled texts, as labels know only toxic or not
+TYPICAL = 4  # a word is typical of toxic texts if they hold it so many times as often as others
 SAMPLE_PER_LABEL = 4_000  # labelled texts of each kind used for learning, in hash order of their id
 MAX_TERMS = 1_000  # words with the strongest association with toxicity
 MIN_TEXTS = 5  # texts of the sample that must hold such a word
@@ -98,6 +95,20 @@ def fit_chain(terms: list[str], present: list[list[int]], labels: dict[str, np.n
     return ClassifierChain({t: i for i, t in enumerate(terms)}, links)
 
 
+def _toxic_kinds(texts: list[set[str]], typical: list[str]) -> list[list[bool]]:
+    """Which texts are of each kind: those that hold its word.
+
+    A kind's word is the typical one that most of the texts without an earlier kind's word hold.
+    """
+    kinds: list[list[bool]] = []
+    left = texts
+    for _ in KINDS:
+        word = max(typical, key=lambda w: sum(w in t for t in left), default=None)
+        kinds.append([word in t for t in texts])
+        left = [t for t in left if word not in t]
+    return kinds
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ClassifierChain:
     """Learn from a bounded sample of ``docs`` (``doc_id``, ``text``) labelled ``toxic`` 1 or 0.
 
@@ -106,29 +117,30 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ClassifierChain:
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = (labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct()
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_PER_LABEL).drop("place"))
-    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(sample, "doc_id")
+    # the sample is bounded, so that no other text needs to be shuffled
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def make():
         return lambda found: [[sorted(set(words_of(t.lower()))) for t in found.to_pylist()]]
 
-    held = with_computed_columns(texts, ["text"], [T.StructField("words", T.ArrayType(T.StringType()))], make) \
-        .select("doc_id", "toxic", "words").persist()
+    held = store(with_computed_columns(texts, ["text"], [T.StructField("words", T.ArrayType(T.StringType()))], make)
+                 .select("doc_id", "toxic", "words"), "labelled-words")
     size = held.groupBy("toxic").count().collect()
     toxic, clean = (sum(r["count"] for r in size if r["toxic"] == k) for k in (1, 0))
     ratio = (F.col("t") + 0.5) / (F.col("c") * (max(toxic, 1) / max(clean, 1)) + 0.5)
     ranked = (held.select("toxic", F.explode("words").alias("word")).groupBy("word")
               .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).where(F.col("t") + F.col("c") >= MIN_TEXTS)
               .orderBy(F.desc(F.greatest("t", "c") * F.abs(F.log(ratio))), "word").limit(MAX_TERMS))
-    terms = [r["word"] for r in ranked.collect()]
+    found = ranked.select("word", (ratio > TYPICAL).alias("typical")).collect()
+    terms = [r["word"] for r in found]
     known = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
-    rows = held.select("doc_id", "toxic", F.array_intersect("words", known).alias("words"),
-                       *[F.arrays_overlap("words", F.array(*map(F.lit, w))).alias(c) for c, w in CATEGORY_WORDS.items()]) \
+    rows = held.select("doc_id", "toxic", F.array_intersect("words", known).alias("words")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").collect()
-    held.unpersist()
     if not toxic:
-        return ClassifierChain({}, [(c, -30.0, np.zeros(0), np.zeros(i)) for i, c in enumerate([*CATEGORY_WORDS, "toxic"])])
+        return ClassifierChain({}, [(c, -30.0, np.zeros(0), np.zeros(i)) for i, c in enumerate([*KINDS, "toxic"])])
     at = {t: i for i, t in enumerate(terms)}
-    targets = {c: np.array([float(r["toxic"] and r[c]) for r in rows]) for c in CATEGORY_WORDS}
+    kinds = _toxic_kinds([set(r["words"]) if r["toxic"] else set() for r in rows], [r["word"] for r in found if r["typical"]])
+    targets = {c: np.array(k, dtype=float) for c, k in zip(KINDS, kinds)}
     targets["toxic"] = np.array([float(r["toxic"]) for r in rows])
     return fit_chain(terms, [[at[w] for w in r["words"]] for r in rows], targets)
 

@@ -145,7 +145,7 @@ def test_toxicity_is_learned_from_labels(spark):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)] + [(5000, 1), (1, None)], "doc_id long, toxic int")
     found = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).orderBy("doc_id").collect()
     assert [r["toxic"] for r in found] == [i % 4 == 0 and i < 600 for i in range(602)]
-    assert found[0]["insult"] + found[0]["contempt"] > 0.5
+    assert sum(r["kind_1"] + r["kind_2"] > 0.5 for r in found if r["toxic"]) >= 75  # two of the three words
     nothing = toxicity.learn_toxicity(docs, labels.limit(0))
     assert toxicity.score_toxicity(docs, nothing).where("toxic").count() == 0
 
