@@ -39,6 +39,10 @@ def _nest(u: np.ndarray, rows: np.ndarray, radius: float) -> Iterator[np.ndarray
         rows = rows[~near]
 
 
+# Arrays of a part: type and columns (0: as many as a vector is long).
+_PART_FIELDS = {"ids": (np.int64, 1), "copies": (np.int64, 1), "u": (np.float64, 0), "outer": (np.float64, 5), "inner": (np.float64, 3)}
+
+
 class Part:
     """Unit vectors in the order of their nested cells. The first vector of a cell is its centre."""
 
@@ -54,7 +58,19 @@ class Part:
             outer.append((begin, at, self._radius(u, cell), first, len(inner)))
         order = np.concatenate(order)
         self.ids, self.copies, self.u = ids[order], copies[order], u[order]
-        self.outer, self.inner = np.array(outer), np.array(inner)
+        self.outer, self.inner = np.array(outer, dtype=np.float64), np.array(inner, dtype=np.float64)
+
+    def packed(self) -> dict[str, list[bytes]]:
+        """One row that ``unpacked`` turns into the same part again."""
+        return {name: [np.ascontiguousarray(getattr(self, name)).tobytes()] for name in _PART_FIELDS}
+
+    @classmethod
+    def unpacked(cls, row: dict, side: str) -> Part:
+        part = cls.__new__(cls)
+        for name, (kind, width) in _PART_FIELDS.items():
+            values = np.frombuffer(row[name + side], kind)
+            setattr(part, name, values if width == 1 else values.reshape(-1, width or len(values) // len(part.ids)))
+        return part
 
     @staticmethod
     def _radius(u: np.ndarray, cell: np.ndarray) -> float:
@@ -188,15 +204,16 @@ def near_vectors(table: DataFrame, vector_id: str = "vec_id", vector: str = "emb
     sizes = spark.createDataFrame(sorted(parts.items()), "node long, parts long")
 
     packed = store(nodes.join(sizes, "node").withColumn("part", F.pmod(F.xxhash64("first_id"), F.col("parts")))
-                   .groupBy("node", "part").applyInPandas(_pack, "node long, part long, ids binary, copies binary, u binary"),
+                   .groupBy("node", "part").applyInPandas(
+                       _pack, "node long, part long, " + ", ".join(f"{name} binary" for name in _PART_FIELDS)),
                    "packed-vectors")
     left, right = packed.toDF(*(f"{c}_a" for c in packed.columns)), packed.toDF(*(f"{c}_b" for c in packed.columns))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         found = []
         for row in group.to_dict("records"):
-            a = _unpack(row, "_a")
-            b = a if (row["node_a"], row["part_a"]) == (row["node_b"], row["part_b"]) else _unpack(row, "_b")
+            a = Part.unpacked(row, "_a")
+            b = a if (row["node_a"], row["part_a"]) == (row["node_b"], row["part_b"]) else Part.unpacked(row, "_b")
             found.append(PairSearch(a, b, cosine).found())
         return pd.concat(found)
 
@@ -220,14 +237,8 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 def _pack(group: pd.DataFrame) -> pd.DataFrame:
     """One row per part; at most about PART_ROWS vectors, as parts are drawn by a hash."""
-    return pd.DataFrame({"node": [group["node"].iloc[0]], "part": [group["part"].iloc[0]],
-                         "ids": [group["first_id"].to_numpy(np.int64).tobytes()],
-                         "copies": [group["copies"].to_numpy(np.int64).tobytes()], "u": [_unit(matrix(group["v"])).tobytes()]})
-
-
-def _unpack(row: dict, side: str) -> Part:
-    ids = np.frombuffer(row["ids" + side], np.int64)
-    return Part(ids, np.frombuffer(row["copies" + side], np.int64), np.frombuffer(row["u" + side]).reshape(len(ids), -1))
+    part = Part(group["first_id"].to_numpy(np.int64), group["copies"].to_numpy(np.int64), _unit(matrix(group["v"])))
+    return pd.DataFrame({"node": [group["node"].iloc[0]], "part": [group["part"].iloc[0]], **part.packed()})
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
