@@ -11,9 +11,13 @@ in the coded words. A checksum of the ids guards every block.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,12 @@ BLOCK_TOKENS = 1 << 19  # a block ends with the document that reaches this size
 MAX_LANES = 1024
 CHECKPOINT_STEPS = 256
 _CACHED_WORDS = 500_000
+_WORDS_AT_ONCE = 2_000
+_ENDING = re.compile(rb"[,.;:!?](?<=[A-Za-z0-9].)(?!\S)")  # a mark behind a word
+# How byte-level vocabularies write bytes: printable Latin-1 characters as they are, the others, in order, from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _TEXT_CHARS = 1 << 21  # characters split into words at a time, unless one text alone is longer
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
@@ -47,10 +57,18 @@ _BLOCK_SCHEMA = T.StructType([
 
 # Tokenising
 
+def _settled_letters(word: str) -> bool:
+    """Whether a word is all letters that composing and lower-casing leave as they are."""
+    return word.isalpha() and unicodedata.is_normalized("NFC", word) and word.lower() == word
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins words across white space.
 
-    Each distinct word is encoded by the tokenizer once and then remembered.
+    Each distinct word is encoded by the tokenizer once and then remembered. Case makes no
+    difference if the tokenizer ignores it, and marks behind a word count as words of their own if
+    the tokenizer splits them off. New words go to the tokenizer many at a time, kept apart
+    by a sign that always has an id of its own.
     """
 
     def __init__(self, definition: str) -> None:
@@ -58,6 +76,56 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.width = id_width(self.tokenizer.get_vocab_size())
         self.known: dict[bytes, bytes] = {}
+        normalizer = self.tokenizer.normalizer
+        self.fold = _LOWER if normalizer and normalizer.normalize_str("AbcXYZ") == "abcxyz" else None
+        self.sign = self._separator()
+        joined, apart = (self.tokenizer.encode(t, add_special_tokens=False).ids
+                         for t in ("ab, a1. b; c: d! e?! f...", "ab , a1 . b ; c : d ! e ?! f ..."))
+        self.splits_ends = joined == apart
+        # such a tokenizer takes a run of plain letters as it is, so its model can be asked directly
+        self.plain = self.splits_ends and all(
+            [t.id for t in self.tokenizer.model.tokenize(w)] == self.tokenizer.encode(w, add_special_tokens=False).ids
+            for w in ("a", "the", "wordlike", "qzxjkvw"))
+        self.wide = self.plain and all(
+            [t.id for t in self.tokenizer.model.tokenize(w.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+            == self.tokenizer.encode(w, add_special_tokens=False).ids for w in ("été", "größe", "niño", "слово", "日本"))
+
+    def _separator(self) -> tuple[bytes, int] | None:
+        """A punctuation mark that has one id of its own between two words, and that id."""
+        for sign in "|~^@":
+            alone, word, apart = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in (sign, "ab", f"ab {sign} ab"))
+            if len(alone) == 1 and apart == [*word, *alone, *word]:
+                return sign.encode(), alone[0]
+        return None
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """Packed ids of each word."""
+        if self.plain:
+            code, tokenize = "H" if self.width == "<u2" else "I", self.tokenizer.model.tokenize
+            letters = {w: array(code, [t.id for t in tokenize(w.decode())]).tobytes() for w in words if w.isalpha()}
+            if self.wide:
+                letters.update((w, array(code, [t.id for t in tokenize(w.decode("latin-1").translate(_BYTE_LETTERS))]).tobytes())
+                               for w in words if not w.isascii() and _settled_letters(w.decode("utf-8")))
+            others = [w for w in words if w not in letters]
+            letters.update(zip(others, self._joined_ids(others), strict=True))
+            return [letters[w] for w in words]
+        return self._joined_ids(words)
+
+    def _joined_ids(self, words: list[bytes]) -> list[bytes]:
+        """Packed ids of each word, from texts that hold many."""
+        if self.sign is None:
+            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
+            return [np.array(c.ids, dtype=self.width).tobytes() for c in coded]
+        mark, sign = self.sign
+        out: list[bytes] = []
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            text = (b" " + mark + b" ").join([*words[start:start + _WORDS_AT_ONCE], b""]).decode("utf-8")
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.width)
+            packed, size, first = ids.tobytes(), ids.itemsize, 0
+            for end in np.flatnonzero(ids == sign).tolist():
+                out.append(packed[first * size:end * size])
+                first = end + 1
+        return out
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each whole text, with the end-of-document id."""
@@ -71,14 +139,19 @@ class WordEncoder:
         return out
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
-        words = [(t or "").encode("utf-8").split() for t in texts]
-        if len(self.known) > _CACHED_WORDS:
-            self.known = {}
+        found = [(t or "").encode("utf-8").translate(self.fold) for t in texts]
+        if self.splits_ends:
+            found = [_ENDING.sub(rb" \g<0>", t) for t in found]
+        words = [t.split() for t in found]
+        if len(self.known) > _CACHED_WORDS:  # the first words met are mostly the frequent ones
+            self.known = dict(islice(self.known.items(), _CACHED_WORDS // 4))
         new = list({w for found in words for w in found if w not in self.known})
-        for start in range(0, len(new), 50_000):
-            part = new[start:start + 50_000]
-            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, dtype=self.width).tobytes()) for w, c in zip(part, coded))
+        marked = [w for w in new if self.sign and self.sign[0] in w]
+        if marked:
+            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in marked], add_special_tokens=False)
+            self.known.update((w, np.array(c.ids, dtype=self.width).tobytes()) for w, c in zip(marked, coded))
+            new = [w for w in new if w not in self.known]
+        self.known.update(zip(new, self._ids(new), strict=True))
         end = np.array([END_OF_DOCUMENT], dtype=self.width).tobytes()
         return [b"".join(map(self.known.__getitem__, found)) + end for found in words]
 
