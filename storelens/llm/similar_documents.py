@@ -13,7 +13,7 @@ cost is least. The steps:
    come last.
 4. Documents are compared with one random holder per shared shingle, which joins most groups of
    near copies. Then documents are compared with the commonest group of each of their shingles, and
-   last with every other group that has enough of their prefix shingles. No pair that could still
+   last with every other group that has enough of their prefix shingles, one of the rarest included. No pair that could still
    join two groups is left out.
 """
 
@@ -38,8 +38,8 @@ PERCENT = 75  # least intersection size as a percentage of the union
 _FILTER_SHARE = 8  # the first filter asks for one match more per so many shingles
 _COUNTERS = 1 << 18  # shared by all shingles when their frequency is estimated
 _SMALL_GROUP = 8  # members of a group that are compared pair by pair; larger groups are compared in one go
-_GROUP_PART = 2_048  # documents of a large group that one task holds
-_CHUNK_SHINGLES = 2_000_000  # prefix shingles that a task gathers before it sends them on
+_PART_SHINGLES = 500_000  # of a large group, and of the documents compared with it, that one task holds at once
+_CHUNK_SHINGLES = 500_000  # prefix shingles that a task gathers before it sends them on
 _NO_DOCUMENT = -(1 << 63)
 _HUB_TOKENS = 8  # shingles of a document whose holders it is compared with first
 _COMPARE_COST = 0.05  # cost of comparing one shingle of a candidate, relative to finding one match
@@ -192,7 +192,8 @@ def _possible_partners(docs: DataFrame, profiles: DataFrame) -> DataFrame:
 def _adaptive_prefixes(sets: DataFrame) -> DataFrame:
     """``token``, ``doc_id``, ``n``, ``matches`` (demanded of a partner) and ``place`` of each prefix shingle.
 
-    Shingles that no other document has take up places in the prefix but can match nothing.
+    Shingles that no other document has take up places in the prefix but can match nothing. The rarest
+    shingle that two similar documents share is among the first ``leads`` of both.
     """
     postings = sets.select("doc_id", "n", F.explode("tokens").alias("token"))
     counts = postings.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
@@ -201,7 +202,7 @@ def _adaptive_prefixes(sets: DataFrame) -> DataFrame:
 
     def make():
         def compute(shared, sizes):
-            kept, matches = [], []
+            kept, matches, leads = [], [], []
             for row, n in zip(shared, sizes.to_pylist()):
                 df, tokens = row.values.field("df").to_numpy(), row.values.field("token").to_numpy()
                 own, spare = n - len(df), n - int(_required(n))
@@ -210,13 +211,28 @@ def _adaptive_prefixes(sets: DataFrame) -> DataFrame:
                 best = min(options, key=lambda m: cost[_within(spare + m - own, df)] * (1 + _COMPARE_COST * n / m))
                 kept.append(tokens[:_within(spare + best - own, df)])
                 matches.append(best)
+                leads.append(_within(spare + 1 - own, df))
             ends = np.cumsum([0, *map(len, kept)], dtype=np.int32)
-            return [matches, pa.ListArray.from_arrays(ends, np.concatenate(kept) if kept else [])]
+            return [matches, leads, pa.ListArray.from_arrays(ends, np.concatenate(kept) if kept else [])]
         return compute
 
-    fields = [T.StructField("matches", T.LongType()), T.StructField("kept", T.ArrayType(T.LongType()))]
+    fields = [T.StructField("matches", T.LongType()), T.StructField("leads", T.LongType()), T.StructField("kept", T.ArrayType(T.LongType()))]
     chosen = with_computed_columns(shared, ["shared", "n"], fields, make)
-    return chosen.select("doc_id", "n", "matches", F.posexplode("kept").alias("place", "token"))
+    return chosen.select("doc_id", "n", "matches", "leads", F.posexplode("kept").alias("place", "token"))
+
+
+def _merge_equal_lists(postings: DataFrame) -> DataFrame:
+    """Shingles that the same documents hold in their prefixes as one, with their number as ``weight``.
+
+    A passage that many documents share thus counts as one shingle. Those that stand in one prefix
+    alone match nothing and go.
+    """
+    holders = postings.groupBy("token").agg(F.count("*").alias("holders"), *[
+        F.sum(F.xxhash64("doc_id", F.lit(seed)).cast("decimal(38,0)")).alias(f"sum_{seed}") for seed in (1, 2)])
+    merged = holders.where("holders > 1").select("token", F.xxhash64("holders", "sum_1", "sum_2").alias("merged"))
+    return (postings.join(merged, "token").groupBy(F.col("merged").alias("token"), "doc_id")
+            .agg(F.first("n").alias("n"), F.first("matches").alias("matches"), F.count("*").alias("weight"),
+                 F.max(F.col("place") < F.col("leads")).alias("leading")))
 
 
 def _within(length: int, values: np.ndarray) -> int:
@@ -268,11 +284,12 @@ def _group_links(postings: DataFrame, groups: DataFrame, sets: DataFrame, common
     prefix shingles that any member has.
     """
     members = (sets.select("doc_id", "n").join(groups, F.col("doc_id") == F.col("node"), "left")
-               .select("doc_id", F.coalesce("component", "doc_id").alias("g")))
-    sizes = members.groupBy("g").agg(F.count("*").alias("size"))
-    members = members.join(sizes, "g")
+               .select("doc_id", F.coalesce("component", "doc_id").alias("g"), F.col("n").alias("own_n")))
+    sizes = members.groupBy("g").agg(F.count("*").alias("size"), F.sum("own_n").alias("shingles"))
+    members = members.drop("own_n").join(sizes.drop("shingles"), "g")
     grouped = postings.join(members, "doc_id")
-    held = store(grouped.groupBy("token", "g").agg(F.count("*").alias("holders"), F.max("size").alias("size"),
+    held = store(grouped.groupBy("token", "g").agg(F.first("weight").alias("weight"), F.max("leading").alias("leading"),
+                                                   F.count("*").alias("holders"), F.max("size").alias("size"),
                                                    F.min("n").alias("least"), F.max("n").alias("most"),
                                                    F.min("matches").alias("laxest")), "group-shingles")
     rank = F.struct("holders" if commonest_only else "size", "g")
@@ -280,25 +297,41 @@ def _group_links(postings: DataFrame, groups: DataFrame, sets: DataFrame, common
         .where("groups > 1").select("token", "main")
     seeking = grouped.join(main, "token").where("g <> main").select(
         "token", "main", F.col("doc_id").alias("x"), F.col("n").alias("nx"), F.col("matches").alias("mx"), F.col("g").alias("gx"),
-        F.col("size").alias("size_x"))
+        F.col("size").alias("size_x"), F.col("leading").alias("leading_x"))
     sought = "g = main" if commonest_only else "(size > size_x or size = size_x and g > gx)"
-    met = held.join(seeking, "token").where(
-        f"{sought} and most * 100 >= nx * {PERCENT} and nx * 100 >= least * {PERCENT}")
-    wanted = store(met.groupBy("x", "g").agg(F.count("*").alias("hits"), F.min(F.least("laxest", "mx")).alias("needed"))
+    fits = f"{sought} and most * 100 >= nx * {PERCENT} and nx * 100 >= least * {PERCENT}"
+    if commonest_only:
+        met = held.join(seeking, "token").where(fits)
+    else:
+        # only leading shingles bring a document and a group together, which leaves out common passages;
+        # then all their shared prefix shingles count
+        pairs = held.where("leading").join(seeking.where("leading_x"), "token").where(fits).select("x", "g").distinct()
+        met = pairs.join(seeking.select("x", "token", "mx"), "x").join(held.select("token", "g", "weight", "laxest"), ["token", "g"])
+    # hits count every shingle that a merged one stands for
+    wanted = store(met.groupBy("x", "g").agg(F.sum("weight").alias("hits"), F.min(F.least("laxest", "mx")).alias("needed"))
                    .where("hits >= needed").select("x", "g"), "group-candidates")
 
     few = wanted.join(members.where(F.col("size") <= _SMALL_GROUP), "g")
     links = _similar(few.select(F.col("x").alias("a"), F.col("doc_id").alias("b")), sets)
-    large = sizes.where(F.col("size") > _SMALL_GROUP).select("g", F.ceil(F.col("size") / _GROUP_PART).alias("parts"))
+    # both sides are cut by their shingles, and every part of one meets every part of the other
+    asking = wanted.join(sets.select(F.col("doc_id").alias("x"), "n"), "x").groupBy("g").agg(
+        F.ceil(F.sum("n") / _PART_SHINGLES).alias("slices"))
+    large = sizes.where(F.col("size") > _SMALL_GROUP).join(asking, "g").select(
+        "g", F.ceil(F.col("shingles") / _PART_SHINGLES).alias("parts"), "slices")
     held_sets = members.join(large, "g").join(sets, "doc_id").select(
-        F.col("g").alias("of"), F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("of_part"), "doc_id", "tokens")
+        F.col("g").alias("of"), F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("of_part"), _each("slices").alias("of_slice"),
+        "doc_id", "tokens")
     asked = wanted.join(large, "g").join(sets, F.col("x") == F.col("doc_id")).select(
-        "g", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "x",
-        F.col("tokens").alias("tokens_x"))
-    return links.union(asked.groupBy("g", "part").cogroup(held_sets.groupBy("of", "of_part")).applyInPandas(
+        "g", _each("parts").alias("part"), F.pmod(F.xxhash64("x"), F.col("slices")).alias("slice"), "x", F.col("tokens").alias("tokens_x"))
+    return links.union(asked.groupBy("g", "part", "slice").cogroup(held_sets.groupBy("of", "of_part", "of_slice")).applyInPandas(
         _link_to_group, "a long, b long"))
 
 
+def _each(count: str):
+    """A row for each number below ``count``."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+
 def _link_to_group(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
     """One similar member, if any, for each document ``x``."""
     found = []
@@ -334,6 +367,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     links = store(_similar(_hub_pairs(postings, 1).union(_hub_pairs(postings, 2)).distinct(), sets), "hub-links")
     groups = connected_components(links)
+    postings = store(_merge_equal_lists(postings), "merged-prefixes")
     for commonest_only in (True, False):
         links = links.union(store(_group_links(postings, groups, sets, commonest_only), "group-links"))
         groups = connected_components(links)
