@@ -13,14 +13,15 @@ from storelens.sources.workspace import new_work_dir
 
 
 def with_computed_columns(df: DataFrame, inputs: list[str], fields: list[T.StructField],
-                          make: Callable[[], Callable[..., list]]) -> DataFrame:
+                          make: Callable[[], Callable[..., list]], without: tuple[str, ...] = ()) -> DataFrame:
     """Append ``fields`` to ``df``, computed from the columns ``inputs``.
 
     ``make`` runs once per task and returns the function that turns the input columns
     of one batch (Arrow arrays) into one list or Arrow array per field. Input columns
-    whose names clash with a field are replaced. No rows are added or dropped.
+    whose names clash with a field are replaced; those in ``without`` are only read and do not come
+    back. No rows are added or dropped.
     """
-    fresh = {f.name.lower() for f in fields}
+    fresh = {f.name.lower() for f in fields} | {c.lower() for c in without}
     kept = [f for f in df.schema.fields if f.name.lower() not in fresh]
     args = [f"__arg{i}" for i in range(len(inputs))]
     source = df.select(*[F.col(_quoted(f.name)) for f in kept],
@@ -34,7 +35,7 @@ def with_computed_columns(df: DataFrame, inputs: list[str], fields: list[T.Struc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
+        for batch in slices(batches):
             found = compute(*[batch.column(i) for i in where])
             columns = [x if isinstance(x, pa.Array) else pa.array(x, type=t) for x, t in zip(found, arrow_types)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:width], *columns], names=names)
@@ -42,6 +43,13 @@ def with_computed_columns(df: DataFrame, inputs: list[str], fields: list[T.Struc
     return source.mapInArrow(run, schema)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller pieces, so that a task holds few texts at a time in forms that take more room."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 _ARROW = {T.LongType(): pa.int64(), T.IntegerType(): pa.int32(), T.DoubleType(): pa.float64(),
           T.StringType(): pa.string(), T.BinaryType(): pa.binary(), T.BooleanType(): pa.bool_(),
           T.ArrayType(T.DoubleType()): pa.list_(pa.float64()), T.ArrayType(T.LongType()): pa.list_(pa.int64()),

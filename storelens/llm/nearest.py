@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.llm.batches import with_computed_columns
+from storelens.llm.batches import store, with_computed_columns
 from storelens.llm.vectors import matrix, usable_vectors
 from storelens.sources.tables import read_table
 
@@ -22,6 +22,7 @@ PROBES = 14  # cells a query looks into per table; a cell holds 1 / (2 x dimensi
 NEIGHBOURS = 10
 CELL_ROWS = 4_096  # fuller cells are split, and each part is searched
 _SEED = 20_011
+_EVERY_CELL = 1 << 30
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -46,14 +47,14 @@ def axes(vectors: np.ndarray, table: int, count: int) -> np.ndarray:
     return np.argsort(-near, axis=1, kind="stable")[:, :count]
 
 
-def _filed(vectors: DataFrame, count: int) -> DataFrame:
-    """Each vector with its cells, table by table, in a column ``cells``."""
+def _filed(vectors: DataFrame, count: int, tables: int = TABLES) -> DataFrame:
+    """Each vector with its ``count`` best cells, or all if there are fewer, table by table, in a column ``cells``."""
     def make():
         def compute(found):
             if not len(found):
                 return [[]]
             x = matrix(found.to_numpy(zero_copy_only=False))
-            return [np.stack([axes(x, t, count) + (t << 32) for t in range(TABLES)], axis=1).reshape(len(x), -1).tolist()]
+            return [np.stack([axes(x, t, count) + (t << 32) for t in range(tables)], axis=1).reshape(len(x), -1).tolist()]
         return compute
     return with_computed_columns(vectors, ["v"], [T.StructField("cells", T.ArrayType(T.LongType()))], make)
 
@@ -63,14 +64,17 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, count: int = NEIG
 
     Both have ``vec_id`` and ``v``, all of one length. Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``, the distance. A query does not find itself; ties go to the smaller
-    id. A vector that shares several cells with a query is ranked once.
+    id. A vector that shares several cells with a query is ranked once. Queries whose cells hold too
+    few vectors look into all cells of one table, so that they find all there are.
     """
     rows = _filed(vectors, 1).select("vec_id", "v", F.explode("cells").alias("cell"))
     parts = rows.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).alias("parts"))  # one row per axis and table
     rows = rows.join(parts, "cell").select("cell", F.pmod(F.xxhash64("vec_id"), F.col("parts")).alias("part"), "vec_id", "v")
-    asked = (_filed(queries, PROBES).select("vec_id", "v", F.explode("cells").alias("cell")).join(parts, "cell")
-             .select(F.col("cell").alias("probe"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-                     .alias("probe_part"), F.col("vec_id").alias("query"), F.col("v").alias("q")))
+
+    def asked(filed: DataFrame) -> DataFrame:
+        return (filed.select("vec_id", "v", F.explode("cells").alias("cell")).join(parts, "cell")
+                .select(F.col("cell").alias("probe"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+                        .alias("probe_part"), F.col("vec_id").alias("query"), F.col("v").alias("q")))
 
     def search(near: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -86,8 +90,16 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, count: int = NEIG
                 found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": distance[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    hits = asked.groupBy("probe", "probe_part").cogroup(rows.groupBy("cell", "part")).applyInPandas(
-        search, "query_id long, vec_id long, score double")
+    def found_in(filed: DataFrame) -> DataFrame:
+        hits = asked(filed).groupBy("probe", "probe_part").cogroup(rows.groupBy("cell", "part")).applyInPandas(
+            search, "query_id long, vec_id long, score double")
+        return store(hits.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), "neighbours")
+
+    hits = found_in(_filed(queries, PROBES))
+    served = hits.groupBy("query_id").count().where(F.col("count") >= count).select(F.col("query_id").alias("vec_id"))
+    short = store(queries.select("vec_id", "v").join(served, "vec_id", "left_anti"), "short-queries")
+    if not short.isEmpty():
+        hits = hits.union(found_in(_filed(short, _EVERY_CELL, tables=1)))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (hits.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", place)
             .where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score"))

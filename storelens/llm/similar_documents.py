@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.llm.batches import store, with_computed_columns
+from storelens.llm.batches import slices, store, with_computed_columns
 from storelens.llm.components import connected_components
 from storelens.llm.shingles import ShingleHasher
 from storelens.sources.tables import read_table
@@ -70,7 +70,7 @@ def shingle_profiles(docs: DataFrame) -> DataFrame:
         return compute
 
     fields = [T.StructField("n_shingles", T.LongType()), T.StructField("fingerprint", T.BinaryType())]
-    return with_computed_columns(docs.select("doc_id", "text"), ["text"], fields, make).drop("text")
+    return with_computed_columns(docs.select("doc_id", "text"), ["text"], fields, make, without=("text",))
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
@@ -85,14 +85,14 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
         return compute
 
     fields = [T.StructField("n", T.LongType()), T.StructField("tokens", T.ArrayType(T.LongType()))]
-    return with_computed_columns(docs, ["text"], fields, make).select("doc_id", "n", "tokens")
+    return with_computed_columns(docs, ["text"], fields, make, without=("text",)).select("doc_id", "n", "tokens")
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows ``counter``, ``n`` from texts."""
     hasher = ShingleHasher()
     total = np.zeros(_COUNTERS, dtype=np.int64)
-    for batch in batches:
+    for batch in slices(batches):
         for found in hasher.distinct(_encoded(batch.column(0))):
             np.add.at(total, _counter(found), 1)
     used = np.flatnonzero(total)
@@ -140,7 +140,7 @@ def _prefix_shingles(levels: np.ndarray, batches: Iterator[pa.RecordBatch]) -> I
                      mask=np.repeat([False, True, False], [alone.sum(), several.sum(), len(known)])),
             pa.array(np.concatenate([np.zeros(alone.sum() + several.sum(), np.int64), n]))], names=["token", "doc_id", "n"])
 
-    for batch in batches:
+    for batch in slices(batches):
         for doc, found in zip(batch.column(0).to_pylist(), hasher.distinct(_encoded(batch.column(1)))):
             n = len(found)
             if n:
@@ -217,7 +217,7 @@ def _adaptive_prefixes(sets: DataFrame) -> DataFrame:
         return compute
 
     fields = [T.StructField("matches", T.LongType()), T.StructField("leads", T.LongType()), T.StructField("kept", T.ArrayType(T.LongType()))]
-    chosen = with_computed_columns(shared, ["shared", "n"], fields, make)
+    chosen = with_computed_columns(shared, ["shared", "n"], fields, make, without=("shared",))
     return chosen.select("doc_id", "n", "matches", "leads", F.posexplode("kept").alias("place", "token"))
 
 
@@ -255,7 +255,8 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return compute
 
     return with_computed_columns(pairs.join(left, "a").join(right, "b"), ["tokens_a", "tokens_b"],
-                                 [T.StructField("similar", T.BooleanType())], make).where("similar").select("a", "b")
+                                 [T.StructField("similar", T.BooleanType())], make,
+                                 without=("tokens_a", "tokens_b")).where("similar").select("a", "b")
 
 
 def _sizes_fit(x: str, y: str):

@@ -58,7 +58,7 @@ def test_nearest_neighbours_have_high_recall_and_exact_distances(table, vectors,
         hits, total = hits + len({r["vec_id"] for r in own} & set(best)), total + 10
     assert hits >= 0.9 * total
     few = usable.where("vec_id < 3")
-    assert nearest.nearest_neighbours(few, few).count() <= 6
+    assert nearest.nearest_neighbours(few, few).count() == 6
 
 
 def test_hadamard_keeps_lengths():
@@ -72,3 +72,14 @@ def test_components_of_chains_stars_and_repeated_links(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
     assert {r["node"]: r["component"] for r in found.collect()} == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_few_vectors_are_all_found(spark):
+    random = np.random.default_rng(9)
+    rows = [(i, random.normal(size=64).tolist()) for i in range(9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, v array<double>")
+    found = nearest.nearest_neighbours(vectors, vectors).collect()
+    assert len(found) == 9 * 8 and {r["rank"] for r in found} == set(range(1, 9))
+    for query, v in rows:
+        away = sorted((float(np.sqrt(((np.array(v) - np.array(u)) ** 2).sum())), i) for i, u in rows if i != query)
+        assert [r["vec_id"] for r in sorted((r for r in found if r["query_id"] == query), key=lambda r: r["rank"])] == [i for _, i in away]
