@@ -8,7 +8,7 @@ SHINGLE_WORDS = 5
 
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-_PIECE = 1 << 20  # bytes hashed at a time, unless one text alone is longer
+_PIECE = 1 << 18  # bytes hashed at a time, unless one text alone is longer
 
 
 def mix(values: np.ndarray) -> np.ndarray:
