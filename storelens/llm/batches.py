@@ -44,10 +44,14 @@ def with_computed_columns(df: DataFrame, inputs: list[str], fields: list[T.Struc
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
-    """The batches in smaller pieces, so that a task holds few texts at a time in forms that take more room."""
+    """The batches in smaller pieces, so that a task holds few texts at a time in forms that take more room.
+
+    At the end, memory that Arrow keeps for later goes back to the system: the process may wait long for its next task.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
 
 
 _ARROW = {T.LongType(): pa.int64(), T.IntegerType(): pa.int32(), T.DoubleType(): pa.float64(),
