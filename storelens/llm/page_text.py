@@ -5,13 +5,14 @@ link text counts for little. The subtree whose child blocks have the largest sum
 the core of the article. An article or main element around it is taken whole. Without one, all that
 stands beside the core in the containers around it belongs to the article too, unless it is mostly
 links. Blocks outside of these belong to it if they are at least as dense as the thinnest block on
-the path from the core to the body.
+the path from the core to the body. A header goes, unless it is an article's and holds a heading.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from math import e, log
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,7 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "da
            "time", "tt", "u", "var", "br", "wbr", "img"}
 _CLOSED_BY_SAME = {"li", "tr", "td", "th", "option", "dt", "dd", "p"}
 _KEPT_WHOLE = {"article", "main"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class _Block:
@@ -75,6 +77,8 @@ def _read(page: str) -> tuple[list[_Block], list[tuple[_Block, str]]]:
     root = _Block("body", None)
     blocks, texts = [root], []
     stack: list[tuple[str, _Block | None]] = [("", root)]  # open elements; None: unwanted
+    open_tags: Counter[str] = Counter()
+    header: _Block | None = None  # open header of an article; unwanted until a heading in it is found
     links = at = 0
     piece: list[str] = []
 
@@ -93,12 +97,15 @@ def _read(page: str) -> tuple[list[_Block], list[tuple[_Block, str]]]:
             piece.clear()
 
     def close(depth: int) -> None:
-        nonlocal links
+        nonlocal links, header
         while len(stack) > depth:
             tag, block = stack[-1]
             if tag not in _INLINE or block is not stack[-2][1]:
                 flush()
             links -= tag == "a"
+            open_tags[tag] -= 1
+            if tag == "header" and block is header:
+                header = None
             stack.pop()
 
     while True:
@@ -113,10 +120,8 @@ def _read(page: str) -> tuple[list[_Block], list[tuple[_Block, str]]]:
             continue
         tag = tag.lower()
         if slash:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    close(depth)
-                    break
+            if open_tags[tag]:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth][0] == tag))
             continue
         block = stack[-1][1]
         if tag in _RAW:
@@ -126,7 +131,8 @@ def _read(page: str) -> tuple[list[_Block], list[tuple[_Block, str]]]:
         if tag in ("html", "body"):
             continue
         if tag not in _INLINE:
-            for depth in range(len(stack) - 1, 0, -1):
+            may_end = open_tags["p"] or tag in _CLOSED_BY_SAME and open_tags[tag]
+            for depth in range(len(stack) - 1 if may_end else 0, 0, -1):
                 open_tag = stack[depth][0]
                 if open_tag == "p" or open_tag == tag and tag in _CLOSED_BY_SAME:
                     close(depth)
@@ -143,7 +149,12 @@ def _read(page: str) -> tuple[list[_Block], list[tuple[_Block, str]]]:
                 piece.append(" ")
             continue
         named = _unwanted_names(attributes) if block is not None and attributes and tag not in _KEPT_WHOLE else set()
-        if block is not None and (tag in _UNWANTED or attributes and tag not in _KEPT_WHOLE and _HIDDEN.search(attributes)):
+        of_article = tag == "header" and open_tags["article"]
+        if of_article:
+            named.add("header")
+        elif tag in _HEADINGS and header:
+            header.names.discard("header")
+        if block is not None and (tag in _UNWANTED and not of_article or attributes and tag not in _KEPT_WHOLE and _HIDDEN.search(attributes)):
             flush()
             block = None
         elif block is not None and (named or tag not in _INLINE):
@@ -151,7 +162,10 @@ def _read(page: str) -> tuple[list[_Block], list[tuple[_Block, str]]]:
             block = _Block(tag, block)
             block.names = named
             blocks.append(block)
+            if of_article:
+                header = block
         stack.append((tag, block))
+        open_tags[tag] += 1
         links += tag == "a"
     close(1)
     flush()

@@ -13,30 +13,40 @@ from storelens.sources.tables import read_table
 #: (verdict, host and path): applies to the host, its subdomains and all paths that start so.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
-#: Made-up addresses of sites to keep out (1) and of ordinary ones (0), as examples to learn from.
+#: Made-up names of sites to keep out (1: gambling, medicines, adult, money, fakes, link trade, adverts, malware)
+#: and of ordinary ones (0), as examples to learn from.
 LABELLED_HOSTS = {
-    1: ["cheap-pills", "buy-pills-now", "pills-online", "discount-meds", "casino-win", "best-casino", "casino-bonus",
-        "free-bets", "bets-today", "sports-bets", "poker-win", "adult-x", "adult-cams", "xxx-adult", "hot-adult-chat",
-        "spam-farm", "link-farm", "seo-spam", "spam-links", "ads-track", "track-clicks", "ads-server", "popup-ads",
-        "click-track", "win-prizes", "free-money", "fast-loans", "cheap-watches", "cheap-viagra", "jackpot-win"],
-    0: ["city-library", "weather", "daily-news", "gardening", "recipes", "history-notes", "museum", "university",
-        "science", "open-data", "travel-diary", "bookshop", "music-school", "football-club", "photography",
-        "local-council", "health-service", "woodwork", "astronomy", "language-course", "thering", "ationes", "tionhe",
-        "erinand", "ouanth", "theron", "bleand", "hationre", "ndthing", "shwhen"],
+    1: """online-casino royalcasino casino777 megaslots slots-bonus luckyslots pokerroom texas-poker sportsbetting bet-online
+        betting-tips livebets bingo-bonus roulette-live jackpot-spins free-spins canadian-pharmacy generic-pills diet-pills
+        pills-without-prescription viagra-online cialis-discount cheapmeds steroids-shop adultvideos adult-chat free-porn
+        pornvideos xxx-movies sexcams livesex hot-webcams escorts-tonight nude-girls adultdating payday-loans quick-loans
+        easy-money earn-money-fast free-bitcoin crypto-doubler forex-profit getrich free-giftcards claim-prize you-won
+        replica-watches cheap-handbags fake-rolex cheap-sunglasses cheap-essays buy-followers buy-backlinks linkexchange
+        spamlinks seo-links article-spinner adserver ad-network adclick ads-delivery popunder tracking-pixel clicktracker
+        banner-ads adtracking free-cracks keygen-download warez serial-keys virus-alert verify-account-login""".split(),
+    0: """citylibrary riverside-school northern-times morning-herald weatherwatch gardenclub homecooking family-recipes
+        history-society artmuseum state-university physics-institute opensource opendata dictionary grammar translation
+        travelguide hiking-trails railways airport citybus bicycle-repair bookstore publisher poetry theatre orchestra
+        filmfestival photography football tennisclub chess marathon council parliament ministry taxoffice lawfirm hospital
+        dentist nursing charity foodbank church architects carpentry plumbing electrician furniture hardware software
+        developers programming database robotics astronomy geology biology chemistry mathematics economics statistics dairy
+        bakery coffee restaurant hotel camping seaside mountains lakes forestry birds dogs horses knitting pottery painting
+        design fashion jewellery toys parenting kindergarten teachers students careers magazine journal radio podcasts
+        television forum notes diary letters maps energy water recycling climate insurance savingsbank pensions""".split(),
 }
 _PREFIXES = ("", "www.", "m.", "blog.")
-_PATHS = ("/en/10482", "/de/7731.html", "/fr/90215/", "/es/33108", "/")
+_PATHS = ("/", "/index.html", "/en/about", "/articles/2021/05/12", "/item/3301")
 _ENDINGS = ("example.com", "example.org", "example.net")
 NGRAM_CHARS = (3, 4, 5)
 FEATURES = 1 << 14
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
+def labelled_urls(spark: SparkSession, hosts: dict[int, list[str]] = LABELLED_HOSTS) -> DataFrame:
     """The examples as ``url``, ``label``: each host under several subdomains, endings and paths."""
     return (spark.range(1)
             .select(F.explode(F.lit([0, 1])).alias("label"))
-            .select("label", F.posexplode(F.when(F.col("label") == 1, F.lit(LABELLED_HOSTS[1]))
-                                          .otherwise(F.lit(LABELLED_HOSTS[0]))).alias("i", "host"))
+            .select("label", F.posexplode(F.when(F.col("label") == 1, F.lit(hosts[1]))
+                                          .otherwise(F.lit(hosts[0]))).alias("i", "host"))
             .select("label", "i", "host", F.explode(F.lit(list(_PREFIXES))).alias("prefix"))
             .select("*", F.posexplode(F.lit(list(_ENDINGS))).alias("j", "ending"))
             .select(F.concat(F.lit("https://"), "prefix", "host", F.lit("."), "ending",

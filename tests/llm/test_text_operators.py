@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -234,13 +235,36 @@ def test_long_replies_do_not_replace_the_article():
     assert page_text.main_text(f"<main><article><p>A short post.</p></article>{replies}</main>") == "A short post."
 
 
+def test_page_text_keeps_the_header_with_the_headline():
+    page = ('<header><h1>Our site</h1></header><article><header class="header"><h1>Headline</h1><p>By someone</p></header>'
+            '<p>What the page is about, told at some length.</p><header>Share this</header></article>')
+    assert page_text.main_text(page) == "Headline\nBy someone\nWhat the page is about, told at some length."
+
+
+def test_unmatched_tags_take_linear_time():
+    start = time.monotonic()
+    assert page_text.main_text("<b>" * 20_000 + "<div>x</div></i></table>" * 20_000).startswith("x\nx")
+    assert time.monotonic() - start < 20
+
+
+def test_unwanted_addresses_are_found_by_names_not_learned_from(spark):
+    known = url_filter.LABELLED_HOSTS
+    right = 0
+    for fold in range(3):
+        others = {label: [h for i, h in enumerate(hosts) if i % 3 != fold] for label, hosts in known.items()}
+        held_out = url_filter.labelled_urls(spark, {k: [h for h in v if h not in others[k]] for k, v in known.items()})
+        found = url_filter.judge_urls(held_out, url_filter.labelled_urls(spark, others), rules=())
+        right += found.where("(verdict = 'block') = (label = 1)").count() / held_out.count() / 3
+    assert right >= 0.75  # allowing every address would be right in 59 % of cases
+
+
 def test_url_rules_and_model(spark):
-    urls = ["https://www.Casino-Win.example.org/en/1", "http://tidings.example.com/en/2?x#y", "ftp://a.net", "https://example.NET/en/",
+    urls = ["https://www.Online-Casino.example.org/en/1", "http://tidings.example.com/en/2?x#y", "ftp://a.net", "https://example.NET/en/",
             "https://b.example.com/de/x/?q", "https://c.org/fr/1", "https://xnet/", None, "no scheme", "x://h?p://q/r"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("verdict", F.lit(1))
     found = url_filter.judge_urls(pages, url_filter.labelled_urls(spark)).orderBy("page_id").collect()
     assert [(r["host"], r["path"]) for r in found] == [
-        ("www.casino-win.example.org", "/en/1"), ("tidings.example.com", "/en/2"), ("a.net", ""), ("example.net", "/en/"),
+        ("www.online-casino.example.org", "/en/1"), ("tidings.example.com", "/en/2"), ("a.net", ""), ("example.net", "/en/"),
         ("b.example.com", "/de/x/"), ("c.org", "/fr/1"), ("xnet", "/"), ("", ""), ("", ""), ("h", "")]
     assert [r["rule"] for r in found] == [None, None, None, "example.net/en/", "example.com/de/", "org/fr/", None, None, None, None]
     assert [r["verdict"] for r in found[:2]] == ["block", "allow"] and [r["verdict"] for r in found[3:6]] == ["allow", "block", "allow"]
