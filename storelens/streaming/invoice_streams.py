@@ -11,7 +11,10 @@ from storelens.operators.transactions import MONEY
 from storelens.sources.batch_table import BatchTable
 
 
-def read_landed(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+FILES_PER_BATCH = 12  # read side by side
+
+
+def read_landed(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files landing in ``landing_dir``, oldest first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", False).parquet(landing_dir))
