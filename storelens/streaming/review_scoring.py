@@ -33,7 +33,7 @@ class SentimentScorer:
 
     @classmethod
     def fit(cls, spark: SparkSession, folder: str) -> "SentimentScorer":
-        corpus = Corpus(spark, folder)
+        corpus = Corpus(spark, folder, texts=False)
         vocabulary = reliable_checkpoint(corpus.vocabulary.select("term", "idf"))
         return cls(corpus.words, vocabulary, naive_bayes.compile_model(corpus.nb_model, "sentiment"))
 
@@ -81,9 +81,9 @@ def run_sentiment_count_stream(spark: SparkSession, scorer: SentimentScorer, lan
 
 
 def run_scoring_stream(spark: SparkSession, scorer: SentimentScorer, landing_dir: str, schema: StructType,
-                       output_dir: str, checkpoint_dir: str, available_now: bool = True) -> DataFrame:
+                       output_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1) -> DataFrame:
     """Score every landed post; return ``post_id, predicted`` for all scored posts."""
-    posts = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    posts = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
              .filter(F.col("review_text").isNotNull()))
     writer = (posts.writeStream.foreachBatch(lambda b, i: score_batch(scorer, b, i, output_dir))
               .option("checkpointLocation", checkpoint_dir))

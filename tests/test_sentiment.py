@@ -197,3 +197,10 @@ def test_split_with_very_many_labels(spark):
     out = split.stratified_split(df, "id", "label")
     assert out.count() == 8_000 and out.where("is_test").count() == 1_600
     assert out.where("is_test").groupBy("label").count().where("count > 1").count() == 0
+
+
+def test_corpus_without_texts_keeps_the_term_counts(spark, small_dir):
+    counts = st.Corpus(spark, small_dir, texts=False).prepared
+    assert counts.columns == ["line_no", "sentiment", "counts"]
+    whole = st.Corpus(spark, small_dir, checkpoint=False).prepared.select(counts.columns)
+    assert counts.count() == whole.count() and counts.exceptAll(whole).isEmpty()
