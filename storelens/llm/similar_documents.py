@@ -13,8 +13,8 @@ cost is least. The steps:
    come last.
 4. Documents are compared with one random holder per shared shingle, which joins most groups of
    near copies. Then documents are compared with the commonest group of each of their shingles, and
-   last with every other group that has enough of their prefix shingles, one of the rarest included. No pair that could still
-   join two groups is left out.
+   last with every other group that has enough of their prefix shingles, one of the rarest included. How
+   far the prefixes of two documents reach depends on both sizes. No pair that could still join two groups is left out.
 """
 
 from __future__ import annotations
@@ -192,8 +192,8 @@ def _possible_partners(docs: DataFrame, profiles: DataFrame) -> DataFrame:
 def _adaptive_prefixes(sets: DataFrame) -> DataFrame:
     """``token``, ``doc_id``, ``n``, ``matches`` (demanded of a partner) and ``place`` of each prefix shingle.
 
-    Shingles that no other document has take up places in the prefix but can match nothing. The rarest
-    shingle that two similar documents share is among the first ``leads`` of both.
+    Shingles that no other document has take up places in the prefix but can match nothing; ``own`` is
+    their number, and ``place`` counts from the first shared one.
     """
     postings = sets.select("doc_id", "n", F.explode("tokens").alias("token"))
     counts = postings.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
@@ -202,7 +202,7 @@ def _adaptive_prefixes(sets: DataFrame) -> DataFrame:
 
     def make():
         def compute(shared, sizes):
-            kept, matches, leads = [], [], []
+            kept, matches, alone = [], [], []
             for row, n in zip(shared, sizes.to_pylist()):
                 df, tokens = row.values.field("df").to_numpy(), row.values.field("token").to_numpy()
                 own, spare = n - len(df), n - int(_required(n))
@@ -211,14 +211,23 @@ def _adaptive_prefixes(sets: DataFrame) -> DataFrame:
                 best = min(options, key=lambda m: cost[_within(spare + m - own, df)] * (1 + _COMPARE_COST * n / m))
                 kept.append(tokens[:_within(spare + best - own, df)])
                 matches.append(best)
-                leads.append(_within(spare + 1 - own, df))
+                alone.append(own)
             ends = np.cumsum([0, *map(len, kept)], dtype=np.int32)
-            return [matches, leads, pa.ListArray.from_arrays(ends, np.concatenate(kept) if kept else [])]
+            return [matches, alone, pa.ListArray.from_arrays(ends, np.concatenate(kept) if kept else [])]
         return compute
 
-    fields = [T.StructField("matches", T.LongType()), T.StructField("leads", T.LongType()), T.StructField("kept", T.ArrayType(T.LongType()))]
+    fields = [T.StructField("matches", T.LongType()), T.StructField("own", T.LongType()), T.StructField("kept", T.ArrayType(T.LongType()))]
     chosen = with_computed_columns(shared, ["shared", "n"], fields, make, without=("shared",))
-    return chosen.select("doc_id", "n", "matches", "leads", F.posexplode("kept").alias("place", "token"))
+    return chosen.select("doc_id", "n", "matches", "own", F.posexplode("kept").alias("place", "token"))
+
+
+def _reach(matches: str | int):
+    """Size of the largest document for which a prefix shingle can be among the first ``matches`` shared ones.
+
+    The larger a similar document is, the more shingles it shares, and the earlier the first ones stand in both.
+    """
+    left = F.col("n") - F.col("own") - F.col("place") - 1 + (F.col(matches) if isinstance(matches, str) else matches)
+    return F.floor(left * (100 + PERCENT) / PERCENT) - F.col("n")
 
 
 def _merge_equal_lists(postings: DataFrame) -> DataFrame:
@@ -232,7 +241,7 @@ def _merge_equal_lists(postings: DataFrame) -> DataFrame:
     merged = holders.where("holders > 1").select("token", F.xxhash64("holders", "sum_1", "sum_2").alias("merged"))
     return (postings.join(merged, "token").groupBy(F.col("merged").alias("token"), "doc_id")
             .agg(F.first("n").alias("n"), F.first("matches").alias("matches"), F.count("*").alias("weight"),
-                 F.max(F.col("place") < F.col("leads")).alias("leading")))
+                 F.max(_reach("matches")).alias("reach"), F.max(_reach(1)).alias("lead_reach")))
 
 
 def _within(length: int, values: np.ndarray) -> int:
@@ -272,6 +281,36 @@ def _hub_pairs(postings: DataFrame, seed: int) -> DataFrame:
             .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b")).distinct())
 
 
+def _shared_with_groups(postings: DataFrame, members: DataFrame, commonest_only: bool) -> DataFrame:
+    """Every prefix shingle that a document ``x`` shares with another group ``g`` that may hold a similar one.
+
+    Near copies that differ a little too much share most of their shingles, but only late in their
+    prefixes. For documents of their sizes these shingles no longer count, so that they give no rows.
+    """
+    grouped = postings.join(members, "doc_id")
+    held = store(grouped.groupBy("token", "g").agg(F.first("weight").alias("weight"), F.max("reach").alias("reach"),
+                                                   F.max("lead_reach").alias("lead_reach"),
+                                                   F.count("*").alias("holders"), F.max("size").alias("size"),
+                                                   F.min("n").alias("least"), F.max("n").alias("most"),
+                                                   F.min("matches").alias("laxest")), "group-shingles")
+    rank = F.struct("holders" if commonest_only else "size", "g")
+    main = held.groupBy("token").agg(F.max_by("g", rank).alias("main"), F.count("*").alias("groups")) \
+        .where("groups > 1").select("token", "main")
+    seeking = grouped.join(main, "token").where("g <> main").select(
+        "token", "main", F.col("doc_id").alias("x"), F.col("n").alias("nx"), F.col("matches").alias("mx"), F.col("g").alias("gx"),
+        F.col("size").alias("size_x"), F.col("reach").alias("reach_x"), F.col("lead_reach").alias("lead_reach_x"))
+    sought = "g = main" if commonest_only else "(size > size_x or size = size_x and g > gx)"
+    fits = f"{sought} and most * 100 >= nx * {PERCENT} and nx * 100 >= least * {PERCENT}"
+    near = "reach >= nx and reach_x >= least"  # the shingle stands early enough in both for documents of these sizes
+    if commonest_only:
+        return held.join(seeking, "token").where(f"{fits} and {near}")
+    # only the first shingle that two similar documents can share brings a document and a group together, which
+    # leaves out common passages; then all their shared prefix shingles count
+    pairs = held.join(seeking, "token").where(f"{fits} and lead_reach >= nx and lead_reach_x >= least").select("x", "g").distinct()
+    return (pairs.join(seeking.select("x", "nx", "token", "mx", "reach_x"), "x")
+            .join(held.select("token", "g", "weight", "laxest", "reach", "least"), ["token", "g"]).where(near))
+
+
 def _group_links(postings: DataFrame, groups: DataFrame, sets: DataFrame, commonest_only: bool) -> DataFrame:
     """Links between documents of different groups, enough to join all groups that belong together.
 
@@ -288,26 +327,7 @@ def _group_links(postings: DataFrame, groups: DataFrame, sets: DataFrame, common
                .select("doc_id", F.coalesce("component", "doc_id").alias("g"), F.col("n").alias("own_n")))
     sizes = members.groupBy("g").agg(F.count("*").alias("size"), F.sum("own_n").alias("shingles"))
     members = members.drop("own_n").join(sizes.drop("shingles"), "g")
-    grouped = postings.join(members, "doc_id")
-    held = store(grouped.groupBy("token", "g").agg(F.first("weight").alias("weight"), F.max("leading").alias("leading"),
-                                                   F.count("*").alias("holders"), F.max("size").alias("size"),
-                                                   F.min("n").alias("least"), F.max("n").alias("most"),
-                                                   F.min("matches").alias("laxest")), "group-shingles")
-    rank = F.struct("holders" if commonest_only else "size", "g")
-    main = held.groupBy("token").agg(F.max_by("g", rank).alias("main"), F.count("*").alias("groups")) \
-        .where("groups > 1").select("token", "main")
-    seeking = grouped.join(main, "token").where("g <> main").select(
-        "token", "main", F.col("doc_id").alias("x"), F.col("n").alias("nx"), F.col("matches").alias("mx"), F.col("g").alias("gx"),
-        F.col("size").alias("size_x"), F.col("leading").alias("leading_x"))
-    sought = "g = main" if commonest_only else "(size > size_x or size = size_x and g > gx)"
-    fits = f"{sought} and most * 100 >= nx * {PERCENT} and nx * 100 >= least * {PERCENT}"
-    if commonest_only:
-        met = held.join(seeking, "token").where(fits)
-    else:
-        # only leading shingles bring a document and a group together, which leaves out common passages;
-        # then all their shared prefix shingles count
-        pairs = held.where("leading").join(seeking.where("leading_x"), "token").where(fits).select("x", "g").distinct()
-        met = pairs.join(seeking.select("x", "token", "mx"), "x").join(held.select("token", "g", "weight", "laxest"), ["token", "g"])
+    met = _shared_with_groups(postings, members, commonest_only)
     # hits count every shingle that a merged one stands for
     wanted = store(met.groupBy("x", "g").agg(F.sum("weight").alias("hits"), F.min(F.least("laxest", "mx")).alias("needed"))
                    .where("hits >= needed").select("x", "g"), "group-candidates")

@@ -103,6 +103,25 @@ def test_similar_groups_equal_brute_force(spark):
     assert similar_documents.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_copies_that_differ_too_much_are_not_compared_pair_by_pair(spark):
+    random.seed(8)
+    words, texts = [f"word{i}" for i in range(150)], []
+    for i in range(300):  # five changed words leave a similarity of about 0.7 to the common text, and less among each other
+        copy = list(words)
+        for place in random.sample(range(5, 145, 7), 5):
+            copy[place] = f"edit{i}x{place}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = similar_documents._shingle_sets(docs)
+    postings = similar_documents._merge_equal_lists(similar_documents._adaptive_prefixes(sets))
+    single = sets.select("doc_id", F.col("doc_id").alias("g"), F.lit(1).cast("long").alias("size"))
+    assert postings.count() > 0
+    for commonest_only in (True, False):
+        assert similar_documents._shared_with_groups(postings, single, commonest_only).count() < len(texts)
+    found = similar_documents.similar_groups(docs).collect()
+    assert all(r["component_id"] == r["doc_id"] for r in found) and len(found) == len(texts)
+
+
 def test_mix_reaches_its_targets_without_going_over(spark):
     random.seed(2)
     rows = [(i, " ".join(["w"] * random.randint(0, 60)) if i % 50 else None, random.choice(["a", "b", "c", "d", None, "a", "a"]))
