@@ -390,8 +390,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
     postings = store(_merge_equal_lists(postings), "merged-prefixes")
     for commonest_only in (True, False):
-        links = links.union(store(_group_links(postings, groups, sets, commonest_only), "group-links"))
-        groups = connected_components(links)
+        links = store(_group_links(postings, groups, sets, commonest_only), "group-links")
+        if not links.isEmpty():  # each joins two groups, which stand for all links found before
+            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
     classes = first.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id"))
